@@ -61,3 +61,18 @@ def scored_sql(table: str = "hospital_encounters", model_id: int = DEFAULT_MODEL
 
 _TEXT = {"GENDER", "RACE", "ETHNICITY", "CITY", "ZIP", "DESCRIPTION",
          "REASONDESCRIPTION", "Smoking_Status"}
+
+# DuckDB text for the trimmed value of a column: Unicode white space (and
+# the information separators) removed at both ends.
+_WS_CLASS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+
+
+def start_dt_sql(col: str = "START") -> str:
+    """DuckDB text for START read as ISO 8601 in UTC (session zone UTC)."""
+    return (f"CASE WHEN regexp_matches({col}, "
+            r"'^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$') "
+            f"THEN try_cast({col} AS TIMESTAMPTZ)::TIMESTAMP END")
