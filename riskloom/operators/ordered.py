@@ -115,6 +115,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
         out = out.withColumn("_next", F.when(at_end, nxt).otherwise(F.col("_lead_local")))
     for name in running_sums:
         out = out.withColumn(name, F.col(f"_offsum_{name}") + F.col(f"_rs_{name}"))
-    internal = [c for c in out.columns if c.startswith("_") and c not in
-                ("_prev", "_next", position)]
-    return out.drop(*internal)
+    internal = [SEG, LPOS, "_lag_local", "_lead_local", "_segn", "_off", "_prev_last",
+                "_next_first", "_key_first"]
+    for name in running_sums:
+        internal += [sum_tmp[name], f"_rs_{name}", f"_offsum_{name}"]
+    return out.drop(*[c for c in internal if c in out.columns])

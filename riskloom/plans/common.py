@@ -40,21 +40,25 @@ def scored_sql(table: str = "hospital_encounters", model_id: int = DEFAULT_MODEL
       {unions}
     ),
     contrib AS (
-      SELECT v.row_id,
+      SELECT v.row_id, t.term, t.level, t.weight,
              CASE WHEN t.level IS NULL THEN t.weight * coalesce(v.num, t.fill)
                   WHEN v.txt = t.level THEN t.weight ELSE 0 END AS c
-      FROM vals v JOIN terms t ON t.term = v.term
+      FROM vals v JOIN terms t ON t.term = v.term AND t.term <> '(intercept)'
     ),
     zsum AS (
-      SELECT row_id, CASE WHEN count(*) = count(c) THEN sum(c) END AS z
+      SELECT row_id,
+             list_reduce(list_prepend((SELECT coalesce(sum(weight), 0) FROM terms
+                                       WHERE term = '(intercept)'),
+                                      list(c ORDER BY term, level NULLS FIRST, weight)),
+                         lambda a, b: a + b) AS z
       FROM contrib GROUP BY row_id
     ),
     scored AS (
       SELECT e.*,
-             1.0 / (1.0 + exp(-((SELECT coalesce(sum(weight), 0) FROM terms
-                                  WHERE term = '(intercept)')
-                                + CASE WHEN zsum.row_id IS NULL THEN 0 ELSE zsum.z END)))
-               AS Risk_Score
+             1.0 / (1.0 + exp(-(CASE WHEN zsum.row_id IS NULL
+                                     THEN (SELECT coalesce(sum(weight), 0) FROM terms
+                                           WHERE term = '(intercept)')
+                                     ELSE zsum.z END))) AS Risk_Score
       FROM {table} e LEFT JOIN zsum USING (row_id)
     )"""
 
