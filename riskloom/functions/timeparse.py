@@ -28,3 +28,9 @@ def parse_start(col: Column | str = "START") -> Column:
     iso = F.regexp_replace(c, " ", "T")
     zoned = F.when(iso.rlike(_HAS_ZONE), iso).otherwise(F.concat(iso, F.lit("Z")))
     return F.when(is_iso_start(c), F.try_to_timestamp(zoned))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

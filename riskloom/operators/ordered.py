@@ -37,6 +37,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
                  lag_cols: list[str] = (), lead_cols: list[str] = (),
                  wrap_lead: bool = False,
                  running_sums: dict[str, Column] | None = None,
+                 running_max: dict[str, Column] | None = None,
                  partitions: int | None = None) -> DataFrame:
     """Rows of ``df`` with order-dependent columns computed within ``keys``.
 
@@ -46,6 +47,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     * ``lead_cols`` -- struct column ``_next`` of the next row; with
       ``wrap_lead`` the last row of a key takes the key's first row.
     * ``running_sums`` -- name -> value; inclusive running sums in order.
+    * ``running_max`` -- name -> orderable value (a struct works); inclusive
+      running maximum in order, nulls ignored (an as-of lookup).
 
     ``order`` must be a total order within a key (add a unique tie-breaker).
     Null keys form their own group.
@@ -53,12 +56,16 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     spark = df.sparkSession
     shared_dir(spark)  # checkpoints need the shared folder configured
     running_sums = dict(running_sums or {})
+    running_max = dict(running_max or {})
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = list(order)
     sum_tmp = {name: f"_v_{name}" for name in running_sums}
     prepared = df
     for name, expr in running_sums.items():
         prepared = prepared.withColumn(sum_tmp[name], expr)
+    max_tmp = {name: f"_mv_{name}" for name in running_max}
+    for name, expr in running_max.items():
+        prepared = prepared.withColumn(max_tmp[name], expr)
     ranged = (prepared.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys],
                                           *order_exprs)
               .withColumn(SEG, F.spark_partition_id())
@@ -75,6 +82,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name in running_sums:
         local = local.withColumn(f"_rs_{name}", F.sum(sum_tmp[name]).over(running))
+    for name in running_max:
+        local = local.withColumn(f"_rm_{name}", F.max(max_tmp[name]).over(running))
 
     aggs = [F.count(F.lit(1)).alias("_segn")]
     if lag_struct is not None:
@@ -83,6 +92,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
         aggs.append(F.min_by(lead_struct, F.col(LPOS)).alias("_seg_first"))
     for name in running_sums:
         aggs.append(F.sum(sum_tmp[name]).alias(f"_segsum_{name}"))
+    for name in running_max:
+        aggs.append(F.max(max_tmp[name]).alias(f"_segmax_{name}"))
     summary = local.groupBy(SEG, *keys).agg(*aggs)
 
     ws = Window.partitionBy(*keys).orderBy(SEG) if keys else Window.orderBy(SEG)
@@ -91,6 +102,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     for name in running_sums:
         summary = summary.withColumn(f"_offsum_{name}",
                                      F.coalesce(F.sum(f"_segsum_{name}").over(before), F.lit(0)))
+    for name in running_max:
+        summary = summary.withColumn(f"_offmax_{name}", F.max(f"_segmax_{name}").over(before))
     if lag_struct is not None:
         summary = summary.withColumn("_prev_last", F.lag("_seg_last").over(ws))
     if lead_struct is not None:
@@ -99,7 +112,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
             whole = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             summary = summary.withColumn("_key_first", F.first("_seg_first").over(whole))
     summary = summary.drop(*[c for c in summary.columns
-                             if c in ("_seg_last", "_seg_first") or c.startswith("_segsum_")])
+                             if c in ("_seg_last", "_seg_first") or c.startswith("_segsum_")
+                             or c.startswith("_segmax_")])
 
     out = _null_safe_join(local, summary, [SEG, *keys])
     if position:
@@ -115,8 +129,12 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
         out = out.withColumn("_next", F.when(at_end, nxt).otherwise(F.col("_lead_local")))
     for name in running_sums:
         out = out.withColumn(name, F.col(f"_offsum_{name}") + F.col(f"_rs_{name}"))
+    for name in running_max:
+        out = out.withColumn(name, F.greatest(F.col(f"_offmax_{name}"), F.col(f"_rm_{name}")))
     internal = [SEG, LPOS, "_lag_local", "_lead_local", "_segn", "_off", "_prev_last",
                 "_next_first", "_key_first"]
     for name in running_sums:
         internal += [sum_tmp[name], f"_rs_{name}", f"_offsum_{name}"]
+    for name in running_max:
+        internal += [max_tmp[name], f"_rm_{name}", f"_offmax_{name}"]
     return out.drop(*[c for c in internal if c in out.columns])

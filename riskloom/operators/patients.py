@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.text import real_id, strip_ws
-from riskloom.functions.timeparse import parse_start
+from riskloom.functions.timeparse import parse_start, utc_date
 from riskloom.operators.ordered import ordered_scan
 
 MISSING = "—"  # the em dash shown for a missing summary field
@@ -121,7 +121,7 @@ def start_parse_quality(df: DataFrame) -> DataFrame:
     and unreadable START counts and the number of patients none of whose
     rows has a readable START."""
     dt = parse_start("START")
-    base = df.select(F.year(dt).alias("year"), F.col("START").isNull().alias("missing"),
+    base = df.select(F.year(utc_date(dt)).alias("year"), F.col("START").isNull().alias("missing"),
                      (F.col("START").isNotNull() & dt.isNull()).alias("bad"),
                      F.when(F.col("PATIENT").isNotNull(), strip_ws("PATIENT")).alias("patient"),
                      dt.isNotNull().alias("valid"))
@@ -137,3 +137,36 @@ def start_parse_quality(df: DataFrame) -> DataFrame:
     return out.select(by_year["year"], "rows", "missing_text", "unparsed",
                       F.coalesce("patients_without_valid_start", F.lit(0))
                       .cast("long").alias("patients_without_valid_start")).orderBy("year")
+
+
+def predictions_as_of(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """For each request (request_id, patient_text, requested_at): the
+    requested patient's latest encounter with a valid START_DT at or before
+    the request time (ties to the greater row_id), with its score.
+
+    An as-of join without pairing requests with encounters: both are put on
+    one time line per patient (encounters before requests at equal times)
+    and each request reads the running maximum of the encounters before it.
+    :func:`ordered_scan` keeps a hot patient's time line in several tasks."""
+    reqs = (requests.dropDuplicates(["request_id"])
+            .select("request_id", strip_ws("patient_text").alias("patient"), "requested_at"))
+    live = reqs.filter(F.col("patient").isNotNull() & (F.col("patient") != ""))
+    wanted = live.select("patient").distinct()
+    enc = (with_patient_key(scored).join(wanted, "patient", "left_semi")
+           .withColumn("START_DT", parse_start("START"))
+           .filter(F.col("START_DT").isNotNull()))
+    enc_struct = F.struct(F.col("START_DT").alias("ts"), F.col("row_id").alias("row_id"),
+                          F.col("Risk_Score").alias("score"))
+    events = enc.select("patient", F.col("START_DT").alias("t"), F.lit(0).alias("kind"),
+                        F.col("row_id").alias("id"), enc_struct.alias("enc"))
+    asks = live.select("patient", F.col("requested_at").alias("t"), F.lit(1).alias("kind"),
+                       F.col("request_id").alias("id"),
+                       F.lit(None).cast(events.schema["enc"].dataType).alias("enc"))
+    line = events.unionByName(asks)
+    scanned = ordered_scan(line, ["patient"], [F.col("t").asc(), F.col("kind").asc(),
+                                              F.col("id").asc()],
+                           position=None, running_max={"last": F.col("enc")})
+    answers = scanned.filter(F.col("kind") == 1).select(F.col("id").alias("request_id"), "last")
+    out = reqs.join(answers, "request_id", "left")
+    return out.select("request_id", "patient", F.col("last.row_id").alias("row_id"),
+                      F.col("last.score").alias("Risk_Score"))
