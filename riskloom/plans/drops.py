@@ -44,9 +44,10 @@ FROM c WHERE rank IS NOT NULL GROUP BY folder
 """
 
 
-def parsed_active_records(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parsed_active_records(drops: DataFrame, tokens: DataFrame | None = None
+                          ) -> tuple[DataFrame, DataFrame]:
     """(typed records, quarantine) of the folders' active files."""
-    tokens = dr.tokenize(dr.active_drops(drops))
+    tokens = tokens if tokens is not None else dr.tokenize(dr.active_drops(drops))
     records = dr.typed_records(tokens)
     quarantine = (tokens.filter(F.col("reason").isNotNull())
                   .select("drop_id", "reason").distinct())
@@ -66,7 +67,9 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, out_dir: str) -> tuple[s
     recorded in either table are skipped, so rerunning over the same drops
     adds nothing."""
     rec_path, q_path = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
-    records, quarantine = parsed_active_records(drops)
+    # Both outputs come from one tokenising pass over the active files.
+    tokens = dr.tokenize(dr.active_drops(drops)).persist()
+    records, quarantine = parsed_active_records(drops, tokens)
     seen = [t.select("drop_id") for t in (_read_or_none(spark, rec_path),
                                           _read_or_none(spark, q_path)) if t is not None]
     if seen:
@@ -76,6 +79,7 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, out_dir: str) -> tuple[s
     records.select(*RECORD_COLUMNS, "has_score", "has_outcome", "outcome_text") \
         .write.mode("append").parquet(rec_path)
     quarantine.write.mode("append").parquet(q_path)
+    tokens.unpersist()
     return rec_path, q_path
 
 
