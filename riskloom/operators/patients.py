@@ -34,6 +34,18 @@ def latest_order_key() -> Column:
                     F.col("START_DT").alias("ts"), F.col("row_id").alias("rid"))
 
 
+def patient_encounters(df: DataFrame, patients) -> DataFrame:
+    """All rows whose trimmed PATIENT equals a requested id (case-sensitive).
+    ``patients`` is a list of ids or a DataFrame with a ``patient`` column;
+    a table of ids is applied as a semi join."""
+    keyed = with_patient_key(df, "_pid")
+    if isinstance(patients, DataFrame):
+        ids = patients.select(strip_ws("patient").alias("_pid")).distinct()
+        return keyed.join(ids, "_pid", "left_semi").drop("_pid")
+    wanted = [p.strip() for p in patients if p is not None]
+    return keyed.filter(F.col("_pid").isin(*wanted)).drop("_pid")
+
+
 def distinct_patient_count(df: DataFrame) -> DataFrame:
     """Distinct real patients: trimmed ids, leaving out null and the
     placeholders '', 'nan' and 'None'.  Row count without a PATIENT column."""

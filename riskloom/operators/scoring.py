@@ -15,6 +15,9 @@ A *scorer* is any object with ``transform(df) -> df`` that adds a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Iterator, Tuple
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -232,38 +235,32 @@ def pipeline_input_columns(model) -> list[str]:
 class PythonScorer:
     """Wraps a caller's Python model exposing ``predict_proba(pandas_df)``.
 
-    Rows travel to Python workers in Arrow batches; each worker builds the
-    model once (``predict_batch_udf``), so this is the vectorised slow path
-    for models that cannot run on the JVM.
+    ``make_model`` builds the model; it runs once per task inside an
+    iterator pandas UDF, and rows reach it in Arrow batches -- the
+    vectorised slow path for models that cannot run on the JVM.
     """
 
-    def __init__(self, make_model, input_columns: list[str], batch_size: int = 4096):
+    def __init__(self, make_model, input_columns: list[str]):
         self.make_model = make_model
         self._inputs = list(input_columns)
-        self.batch_size = batch_size
 
     @property
     def input_columns(self) -> list[str]:
         return list(self._inputs)
 
     def transform(self, df: DataFrame, output: str = "Risk_Score") -> DataFrame:
-        from pyspark.ml.functions import predict_batch_udf
-        import numpy as np
-        import pandas as pd
         names = list(self._inputs)
         make_model = self.make_model
 
-        def make_predict():
+        @F.pandas_udf(T.DoubleType())
+        def predict(batches: Iterator[Tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            import numpy as np
             model = make_model()
-
-            def predict(*cols):
+            for cols in batches:
                 frame = pd.DataFrame({n: c for n, c in zip(names, cols)})
-                return np.asarray(model.predict_proba(frame))[:, 1].astype("float64")
-            return predict
+                yield pd.Series(np.asarray(model.predict_proba(frame))[:, 1].astype("float64"))
 
-        udf = predict_batch_udf(make_predict, return_type=T.DoubleType(),
-                                batch_size=self.batch_size)
-        return df.withColumn(output, udf(*[F.col(c) for c in names]))
+        return df.withColumn(output, predict(*[F.col(c) for c in names]))
 
 
 def score(df: DataFrame, scorer, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:

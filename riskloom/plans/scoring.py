@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.operators import cohorts
 from riskloom.operators.scoring import ensure_risk, is_high_risk, score
 from riskloom.plans.common import DEFAULT_MODEL, encounters, scored_sql, terms_scorer
 from riskloom.session import job_dir
+from riskloom.sources.csv_files import read_first_available
 from riskloom.sources.tables import read_table
 
 
@@ -75,18 +75,6 @@ FROM scored
 """
 
 
-def read_first_available(spark: SparkSession, paths, reader=None) -> DataFrame:
-    """Read the first path that resolves; later paths are fallbacks."""
-    reader = reader or (lambda p: spark.read.parquet(p))
-    errors = []
-    for p in paths:
-        try:
-            return reader(p)
-        except AnalysisException as exc:
-            errors.append(f"{p}: {exc.getErrorClass() or exc}")
-    raise FileNotFoundError("no readable source among: " + "; ".join(errors))
-
-
 def cohort_headline_figures(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The four headline cards over the metrics export when it exists (its
     stored scores are used, never recomputed), else over the active extract
