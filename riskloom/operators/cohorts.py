@@ -136,3 +136,30 @@ def confusion_counts(df: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> D
                  F.count_if(pos & (y == 0)).alias("fp"),
                  F.count_if(~pos & (y == 0)).alias("tn"),
                  F.count_if(~pos & (y == 1)).alias("fn")))
+
+
+def risk_by_condition(df: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
+    """Per raw condition: encounters, share scored high risk and observed
+    readmission rate, to set model risk beside observed outcomes."""
+    return (df.filter(F.col("DESCRIPTION").isNotNull())
+            .groupBy("DESCRIPTION")
+            .agg(F.count(F.lit(1)).alias("encounters"),
+                 F.avg(is_high_risk("Risk_Score", threshold).cast("double")).alias("high_risk_share"),
+                 F.avg(nan_to_null(OUTCOME)).alias("readmission_rate"))
+            .orderBy(F.desc("encounters"), F.asc("DESCRIPTION")))
+
+
+def score_by_month(df: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> DataFrame:
+    """Per UTC month of the encounter start: encounters, mean score,
+    high-risk share and observed readmission rate (rows without a readable
+    start are left out)."""
+    from riskloom.functions.timeparse import parse_start, utc_date
+    day = utc_date(parse_start("START"))
+    month = F.trunc(day, "month")
+    return (df.withColumn("month", month).filter(F.col("month").isNotNull())
+            .groupBy("month")
+            .agg(F.count(F.lit(1)).alias("encounters"),
+                 F.avg(nan_to_null("Risk_Score")).alias("mean_score"),
+                 F.avg(is_high_risk("Risk_Score", threshold).cast("double")).alias("high_risk_share"),
+                 F.avg(nan_to_null(OUTCOME)).alias("readmission_rate"))
+            .orderBy("month"))

@@ -124,3 +124,14 @@ UNION ALL
 SELECT g, 0, mn, NULL FROM s WHERE NOT (n >= 2 AND s > 0)
 ORDER BY 1, 2
 """
+
+
+def readmission_by_smoking_status(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate per raw recorded smoking status."""
+    return cohorts.readmission_by(encounters(spark, root), "Smoking_Status")
+
+
+READMISSION_BY_SMOKING_STATUS_SQL = f"""
+SELECT Smoking_Status, avg({_Y}) AS readmission_rate FROM hospital_encounters
+WHERE Smoking_Status IS NOT NULL GROUP BY Smoking_Status ORDER BY Smoking_Status
+"""

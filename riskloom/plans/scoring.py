@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cohorts
 from riskloom.operators.scoring import ensure_risk, is_high_risk, score
-from riskloom.plans.common import DEFAULT_MODEL, encounters, scored_sql, terms_scorer
+from riskloom.plans.common import DEFAULT_MODEL, encounters, scored_sql, start_dt_sql, terms_scorer
 from riskloom.session import job_dir
 from riskloom.sources.csv_files import read_first_available
 from riskloom.sources.tables import read_table
@@ -185,3 +185,37 @@ SELECT count(*) FILTER (WHERE p AND y = 1)::BIGINT AS tp,
        count(*) FILTER (WHERE NOT p AND y = 1)::BIGINT AS fn
 FROM x
 """
+
+
+def high_risk_share_by_condition(spark: SparkSession, root: str,
+                                 model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per condition: encounters, share the model calls high risk and the
+    observed readmission rate."""
+    return cohorts.risk_by_condition(scored_encounters(spark, root, model_id))
+
+
+HIGH_RISK_SHARE_BY_CONDITION_SQL = f"""
+WITH {scored_sql()}
+SELECT DESCRIPTION, count(*)::BIGINT AS encounters,
+       avg(CASE WHEN Risk_Score >= 0.30 THEN 1.0 ELSE 0.0 END) AS high_risk_share,
+       avg(READMISSION_30) AS readmission_rate
+FROM scored WHERE DESCRIPTION IS NOT NULL
+GROUP BY DESCRIPTION ORDER BY encounters DESC, DESCRIPTION
+"""
+
+
+def score_drift_by_month(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Per UTC month of encounter start: volume, mean score, high-risk share
+    and observed readmission rate, to watch the model over time."""
+    return cohorts.score_by_month(scored_encounters(spark, root, model_id))
+
+
+SCORE_DRIFT_BY_MONTH_SQL = "SET TimeZone='UTC';\n" + f"""
+WITH {scored_sql()},
+m AS (SELECT date_trunc('month', CAST({start_dt_sql()} AS DATE)) AS month, Risk_Score,
+             READMISSION_30 FROM scored)
+SELECT CAST(month AS DATE) AS month, count(*)::BIGINT AS encounters, avg(Risk_Score) AS mean_score,
+       avg(CASE WHEN Risk_Score >= 0.30 THEN 1.0 ELSE 0.0 END) AS high_risk_share,
+       avg(READMISSION_30) AS readmission_rate
+FROM m WHERE month IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
