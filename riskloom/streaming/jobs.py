@@ -258,8 +258,15 @@ def start_upsert(drops: DataFrame, base_deliveries: DataFrame, scorer, out: str,
                 .join(touched.withColumnRenamed("ENCOUNTER", "_key"), "_key", "left_semi")
                 .drop("_key"))
         base = spark.read.parquet(base_p).join(touched, "ENCOUNTER", "left_semi")
-        merged = latest_per_encounter(base.unionByName(deliveries_from_drops(live, scorer)))
-        write_batch(merged, state_p, bid)
+        merged = (latest_per_encounter(base.unionByName(deliveries_from_drops(live, scorer)))
+                  .withColumn("_deleted", F.lit(False)))
+        # A key whose only deliveries came from a displaced file disappears.
+        gone = touched.join(merged.select("ENCOUNTER"), "ENCOUNTER", "left_anti")
+        tombstones = gone.select("ENCOUNTER", *[F.lit(None).cast(merged.schema[c].dataType).alias(c)
+                                                for c in merged.columns
+                                                if c not in ("ENCOUNTER", "_deleted")],
+                                 F.lit(True).alias("_deleted"))
+        write_batch(merged.unionByName(tombstones), state_p, bid)
 
     return _start(drops, checkpoint, trigger, each=each)
 
@@ -273,6 +280,6 @@ def read_upserted(spark: SparkSession, out: str) -> DataFrame:
     current = latest_per_encounter(base)
     if state is None:
         return current.select(*cols)
-    updates = latest_per_key(state, ["ENCOUNTER"]).select(*cols)
+    updates = latest_per_key(state, ["ENCOUNTER"])
     return (current.select(*cols).join(updates.select("ENCOUNTER"), "ENCOUNTER", "left_anti")
-            .unionByName(updates))
+            .unionByName(updates.filter(~F.col("_deleted")).select(*cols)))

@@ -110,3 +110,36 @@ def test_drop_stream_equals_batch_ingest(spark, medium, tmp_path):
     got, _q = jobs.read_ingested(spark, out)
     want, _wq = drop_jobs.parsed_active_records(drops)
     assert rows(got.toPandas()) == rows(want.select(*drop_jobs.RECORD_COLUMNS).toPandas())
+
+
+def test_upsert_stream_equals_batch_upsert_with_displaced_file(spark, tmp_path):
+    # Made-up landing folder: dataset.csv lands first (keys k1, k2), then
+    # the higher-precedence test_dataset.csv (key k1 only) displaces it.
+    import datetime
+    from riskloom.operators.scoring import TermsScorer
+    from riskloom.operators.upsert import deliveries_from_drops, deliveries_from_extract, latest_per_encounter
+    terms = spark.createDataFrame([(1, "AGE", None, 0.1, 0.0)],
+                                  "model_id long, term string, level string, weight double, fill double")
+    scorer = TermsScorer.from_table(terms, 1)
+    extract = spark.createDataFrame([(1, "p", "k0", 10.0)], "row_id long, PATIENT string, ENCOUNTER string, AGE double")
+    base = deliveries_from_extract(extract, scorer)
+    t0 = datetime.datetime(2024, 1, 1)
+    first = pd.DataFrame({"drop_id": [1], "folder": ["f"], "file_name": ["dataset.csv"],
+                          "received_at": [t0], "content": ["PATIENT,ENCOUNTER,AGE\np,k1,1\np,k2,2\n"]})
+    second = pd.DataFrame({"drop_id": [2], "folder": ["f"], "file_name": ["test_dataset.csv"],
+                           "received_at": [t0 + datetime.timedelta(days=1)],
+                           "content": ["PATIENT,ENCOUNTER,AGE\np,k1,30\n"]})
+    folder = str(tmp_path / "landing")
+    os.makedirs(folder)
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    for i, pdf in enumerate([first, second]):
+        tbl = pa.Table.from_pandas(pdf, preserve_index=False).cast(pa.schema([
+            ("drop_id", pa.int64()), ("folder", pa.string()), ("file_name", pa.string()),
+            ("received_at", pa.timestamp("us", tz="UTC")), ("content", pa.string())]))
+        pq.write_table(tbl, os.path.join(folder, f"part-{i}.parquet"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    src = stream_source(spark, folder, "*.parquet", dr.DROPS_SCHEMA, max_files_per_trigger=1)
+    jobs.start_upsert(src, base, scorer, out, ck).awaitTermination()
+    got = {r.ENCOUNTER: (r.source, r.source_id) for r in jobs.read_upserted(spark, out).collect()}
+    assert got == {"k0": ("extract", 1), "k1": ("drop", 2)}
