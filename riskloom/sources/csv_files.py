@@ -57,5 +57,5 @@ def read_first_available(spark: SparkSession, paths, reader=None) -> DataFrame:
         try:
             return reader(p)
         except AnalysisException as exc:
-            errors.append(f"{p}: {exc.getErrorClass() or exc}")
+            errors.append(f"{p}: {exc.getCondition() or exc}")
     raise FileNotFoundError("no readable source among: " + "; ".join(errors))
