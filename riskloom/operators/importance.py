@@ -52,12 +52,15 @@ def permutation_importance(df: DataFrame, scorer, features: list[str],
     unused = [f for f in features if f not in used]
     base_cols = [c for c in dict.fromkeys([key, label, *scorer.input_columns]) if c in df.columns]
     base = df.select(*base_cols)
-    # One number; AUC of the unchanged table.
-    base_auc = roc_auc(scorer.transform(base), "Risk_Score", label).first()["auc"]
     rows = []
     if used:
         perm = _permuted(base, used, key, repeats, seed)
         y = clean_outcome(label).alias("_y")
+        # The unchanged table is one more group (repeat -1, no feature), so
+        # a single grouped AUC serves the baseline and every variant.
+        unchanged = (scorer.transform(base)
+                     .select(F.lit(-1).alias("_r"), y, F.lit(None).cast("string").alias("Feature"),
+                             "Risk_Score"))
         if isinstance(scorer, TermsScorer):
             variants = perm.select("_r", y, F.inline(F.array(*[
                 F.struct(F.lit(f).alias("Feature"),
@@ -69,7 +72,11 @@ def permutation_importance(df: DataFrame, scorer, features: list[str],
             variants = parts[0]
             for p in parts[1:]:
                 variants = variants.unionByName(p)
-        per_repeat = roc_auc(variants, "Risk_Score", "_y", by=["Feature", "_r"])
+        aucs = roc_auc(variants.unionByName(unchanged.select(*variants.columns)), "Risk_Score", "_y",
+                       by=["Feature", "_r"])
+        # One number: the AUC of the unchanged table.
+        base_auc = aucs.filter(F.col("_r") == -1).first()["auc"]
+        per_repeat = aucs.filter(F.col("_r") >= 0)
         imp = (per_repeat.withColumn("d", F.lit(base_auc).cast("double") - F.col("auc"))
                .groupBy("Feature").agg(F.avg("d").alias("Importance"),
                                        F.stddev_pop("d").alias("Std")))

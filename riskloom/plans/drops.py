@@ -83,8 +83,12 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, out_dir: str) -> tuple[s
     return rec_path, q_path
 
 
+# Bump when record typing changes so that tables written earlier are not extended.
+TABLE_LAYOUT = "v1"
+
+
 def _stable_run_id(root: str) -> str:
-    return hashlib.md5(os.path.abspath(root).encode()).hexdigest()[:16]
+    return hashlib.md5(os.path.abspath(root).encode()).hexdigest()[:16] + "_" + TABLE_LAYOUT
 
 
 def ingest_encounter_drops(spark: SparkSession, root: str) -> DataFrame:
