@@ -108,3 +108,70 @@ def test_ingest_is_idempotent(spark, small, tmp_path):
     jobs.ingest_drops(spark, drops, out)
     n2 = spark.read.parquet(rec).count(), spark.read.parquet(q).count()
     assert n1 == n2 and n1[0] > 0
+
+
+def _python_files(drops: pd.DataFrame) -> dict:
+    """drop_id -> (readable, records, header) by a plain-Python reading."""
+    known = set(dr.KNOWN_COLUMNS)
+    out = {}
+    for drop_id, text in zip(drops.drop_id, drops.content):
+        text = text[1:] if text.startswith("﻿") else text
+        rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        ok = bool(rows) and any(h in known for h in rows[0]) and \
+            all(len(r) == len(rows[0]) for r in rows[1:])
+        out[int(drop_id)] = (ok, len(rows) - 1 if ok else None, rows[0] if rows else [])
+    return out
+
+
+def test_audit_matches_plain_python(spark, medium):
+    drops = pd.read_parquet(os.path.join(medium, "csv_drops.parquet"))
+    files = _python_files(drops)
+    rank = {n: i for i, n in enumerate(dr.CANDIDATES)}
+    cand = drops[drops.file_name.isin(rank)].assign(r=lambda d: d.file_name.map(rank))
+    active = set(cand.sort_values("r").groupby("folder").head(1).drop_id)
+    first = drops.groupby("folder").received_at.transform("min")
+    want = pd.DataFrame({
+        "drop_id": drops.drop_id, "candidate": drops.file_name.isin(rank),
+        "active": drops.drop_id.isin(active),
+        "readable": [files[int(d)][0] for d in drops.drop_id],
+        "records": [files[int(d)][1] for d in drops.drop_id],
+        "late": drops.received_at > first + pd.Timedelta(days=1)})
+    got = jobs.drop_file_audit(spark, medium).toPandas()
+    from helpers import rows
+    assert rows(got) == rows(want)
+
+
+def test_metrics_source_prefers_readable_configured_file(spark, medium):
+    drops = pd.read_parquet(os.path.join(medium, "csv_drops.parquet"))
+    files = _python_files(drops)
+    active = {r.folder: (r.drop_id, r.file_name)
+              for r in jobs.choose_active_extract(spark, medium).collect()}
+    want = {}
+    for folder, (did, name) in active.items():
+        conf = drops[(drops.folder == folder) & (drops.file_name == "dataset.csv")]
+        conf = [int(d) for d in conf.drop_id if files[int(d)][0]]
+        want[folder] = (conf[0], "dataset.csv", "configured") if conf else (did, name, "active")
+    got = {r.folder: (r.drop_id, r.file_name, r.source)
+           for r in jobs.resolve_metrics_source(spark, medium).collect()}
+    assert got == want
+
+
+def test_outcome_labels_and_landed_scores(spark, medium):
+    drops = pd.read_parquet(os.path.join(medium, "csv_drops.parquet"))
+    files = _python_files(drops)
+    labels = {(r.drop_id, r.record_no): r.outcome for r in jobs.clean_outcome_labels(spark, medium).collect()}
+    recs, _q = jobs.parsed_active_records(jobs.read_drops(spark, medium))
+    for r in recs.filter("has_outcome").select("drop_id", "record_no", "outcome_text").collect():
+        t = r.outcome_text
+        try:
+            v = float(t) if t is not None else float("nan")
+        except ValueError:
+            v = float("nan")
+        assert labels[(r.drop_id, r.record_no)] == (0 if v != v else int(v))
+    assert all("READMISSION_30" in files[d][2] for d, _n in labels)
+    scored = jobs.scored_landed(spark, medium, recs).toPandas()
+    stored = scored[scored.has_score]
+    assert (stored.stored).all() and not scored[~scored.has_score].stored.any()
+    raw = recs.toPandas().set_index(["drop_id", "record_no"])
+    s2 = stored.set_index(["drop_id", "record_no"])
+    assert ((s2.Risk_Score.fillna(-1) == raw.loc[s2.index, "Risk_Score"].fillna(-1))).all()
