@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import nan_to_null
+from riskloom.operators.stats import exact_quantiles
 
 OUTCOME = "READMISSION_30"
 LABELS = (0, 1)
@@ -27,10 +28,14 @@ def box_stats(df: DataFrame, value: str = "LOS", by: str = OUTCOME, labels=LABEL
     extreme values within 1.5 IQR of the box, never inside the box) and the
     number of outliers beyond them."""
     vals = _group_values(df, value, by, labels)
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    stats = (vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-             .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                     F.col("q")[2].alias("q3"))
+    # One column per outcome label, so the exact quantile routine (which
+    # never holds a group's distinct values in one task) does all groups.
+    names = {f"_g{i}": lab for i, lab in enumerate(labels)}
+    wide = vals.select(*[F.when(F.col(by) == lab, F.col("v")).alias(c) for c, lab in names.items()])
+    q = exact_quantiles(wide, list(names), (0.25, 0.5, 0.75))
+    label_of = F.create_map(*[x for c, lab in names.items() for x in (F.lit(c), F.lit(lab))])
+    stats = (q.select(label_of[F.col("feature")].cast("int").alias(by), "n",
+                      F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
              .withColumn("lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
              .withColumn("hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     joined = vals.join(F.broadcast(stats), by)
