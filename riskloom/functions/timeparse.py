@@ -17,17 +17,25 @@ def is_iso_start(col: Column | str) -> Column:
     return c.rlike(ISO_START)
 
 
-def parse_start(col: Column | str = "START") -> Column:
+def parse_start(col: Column | str = "START", formats: list[str] | None = None) -> Column:
     """START text to a UTC ``TIMESTAMP``.
 
     Offsets are converted to UTC and text without a zone is read as UTC,
     independently of the session time zone.  Text of another shape, and
-    impossible dates such as February 30, give null.
+    impossible dates such as February 30, give null -- unless it matches
+    one of the extra ``formats`` (Spark datetime patterns without a zone,
+    for example ``"MM/dd/yyyy"``), which are read as UTC in the order given.
     """
     c = F.col(col) if isinstance(col, str) else col
     iso = F.regexp_replace(c, " ", "T")
     zoned = F.when(iso.rlike(_HAS_ZONE), iso).otherwise(F.concat(iso, F.lit("Z")))
-    return F.when(is_iso_start(c), F.try_to_timestamp(zoned))
+    parsed = F.when(is_iso_start(c), F.try_to_timestamp(zoned))
+    for fmt in formats or []:
+        # Parsed in the session zone, then its wall clock re-read as UTC.
+        local = F.try_to_timestamp(c, F.lit(fmt))
+        wall = F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        parsed = F.coalesce(parsed, F.try_to_timestamp(F.concat(wall, F.lit("Z"))))
+    return parsed
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -74,3 +74,25 @@ def align_features(df: DataFrame, features: list[str], types: dict | None = None
     cols = [F.col(f) if f in df.columns else F.lit(None).cast(types.get(f, "string")).alias(f)
             for f in features]
     return df.select(*[k for k in keep if k in df.columns], *cols)
+
+
+# Columns never used as model inputs when the feature list falls back to
+# the table itself: keys, the raw start time, the outcome and derived columns.
+NON_FEATURES = ("row_id", "PATIENT", "ENCOUNTER", "START", "START_DT", "READMISSION_30",
+                "Risk_Score", "Risk_Label", "Age_Group")
+
+
+def resolve_features(features: list[str] | None = None, model=None,
+                     df: DataFrame | None = None) -> list[str]:
+    """The model input list: a manifest's names when given, else the
+    model's own input columns, else the table's columns without keys,
+    outcome and derived columns.  Raises when none is available."""
+    if features:
+        return list(features)
+    if model is not None:
+        cols = list(getattr(model, "input_columns", []) or [])
+        if cols:
+            return cols
+    if df is not None:
+        return [c for c in df.columns if c not in NON_FEATURES]
+    raise ValueError("no feature list: give a manifest, a model or a table")

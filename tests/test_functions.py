@@ -79,3 +79,15 @@ def test_range_flag_ends_are_within(spark):
     df = spark.createDataFrame([(89.0,), (90.0,), (120.0,), (121.0,), (None,), (float("nan"),)], "v double")
     got = [r[0] for r in df.select(range_flag(F.col("v"), 90.0, 120.0)).collect()]
     assert got == ["below", "within", "within", "above", None, None]
+
+
+def test_parse_start_extra_formats(spark):
+    df = spark.createDataFrame([("05/30/2024",), ("2020-01-01T08:00:00+02:00",), ("x",)], "s string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = [r[0] for r in df.select(F.date_format(parse_start("s", ["MM/dd/yyyy"]),
+                                                     "yyyy-MM-dd HH:mm XXX")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2024-05-30 09:00 +09:00", "2020-01-01 15:00 +09:00", None]

@@ -57,3 +57,18 @@ def test_quarantine_reasons_in_order(spark):
     assert got == {1: ["missing_patient", "missing_encounter", "bad_start", "out_of_bounds"],
                    3: ["missing_encounter"]}
     assert [r.row_id for r in good.collect()] == [2]
+
+
+def test_feature_list_precedence(spark):
+    df = spark.createDataFrame([(1, "p", "e", "s", 1.0, 2.0, 1)],
+                               "row_id long, PATIENT string, ENCOUNTER string, START string, "
+                               "AGE double, LOS double, READMISSION_30 int")
+
+    class Model:
+        input_columns = ["LOS"]
+
+    assert manifests.resolve_features(["AGE"], Model(), df) == ["AGE"]
+    assert manifests.resolve_features(None, Model(), df) == ["LOS"]
+    assert manifests.resolve_features(None, None, df) == ["AGE", "LOS"]
+    with pytest.raises(ValueError):
+        manifests.resolve_features()
