@@ -37,3 +37,16 @@ def test_job_matches_reference_sql(spark, mod, name, scale):
 
 def test_every_module_has_reference_sql():
     assert len(_pairs()) >= 40
+
+
+@pytest.mark.parametrize("model_id", [1, 2, 3])
+def test_every_terms_model_matches_reference_scoring(spark, model_id):
+    from riskloom.plans import scoring
+    from riskloom.plans.common import scored_sql
+    root = os.path.join(data_root(), "sf0.01")
+    got = scoring.score_encounter_table(spark, root, model_id).toPandas()
+    want = duck(root, f"""WITH {scored_sql(model_id=model_id)}
+        SELECT row_id, ENCOUNTER, Risk_Score,
+               CASE WHEN Risk_Score >= 0.30 THEN 'High Risk' ELSE 'Low Risk' END AS Risk_Label
+        FROM scored""")
+    assert_same(got, want)
