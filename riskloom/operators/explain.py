@@ -72,7 +72,10 @@ def category_dictionary(df: DataFrame, text_cols: list[str], feature_index: dict
               .filter(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.min(order_col).alias("first_row_id")))
     w = Window.partitionBy("feature").orderBy("first_row_id")
-    ranked = firsts.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < cap)
+    # Filtering on the row number itself lets Spark keep only the first
+    # ``cap`` rows per feature in every task before the shuffle.
+    ranked = (firsts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= cap)
+              .withColumn("rank", (F.col("_rn") - 1).cast("int")).drop("_rn"))
     idx = F.create_map(*[x for c in text_cols for x in (F.lit(c), F.lit(int(feature_index[c])))])
     return ranked.select("feature", idx[F.col("feature")].cast("int").alias("feature_index"),
                          "rank", "value", "first_row_id").orderBy("feature_index", "rank")

@@ -40,3 +40,15 @@ def test_scan_reads_only_used_columns(spark, small):
     plan = _plan(cohorts.readmission_by_gender(spark, small))
     scan = [l for l in plan.splitlines() if "FileScan parquet" in l][0]
     assert "ReadSchema: struct<GENDER:string,READMISSION_30:int>" in scan
+
+
+def test_first_values_are_limited_before_the_shuffle(spark, small):
+    from riskloom.plans import explain
+    plan = _plan(explain.category_dictionary(spark, small))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_latest_encounter_combines_map_side(spark, small):
+    from riskloom.plans import patients
+    plan = _plan(patients.predict_latest_per_patient(spark, small))
+    assert "partial_max_by" in plan
