@@ -15,23 +15,16 @@ and the lineage is cut before the two branches that read them.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import shared_dir
 
 SEG = "_seg"
+KEY = "_key"
 LPOS = "_lpos"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, reduce(lambda a, b: a & b, conds), "inner")
-    return joined.drop(*[right[c] for c in cols])
-
-
 def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
                  position: str | None = "_pos",
                  lag_cols: list[str] = (), lead_cols: list[str] = (),
@@ -66,12 +59,18 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     max_tmp = {name: f"_mv_{name}" for name in running_max}
     for name, expr in running_max.items():
         prepared = prepared.withColumn(max_tmp[name], expr)
+    # One struct column stands for the key: struct equality treats nulls as
+    # equal, so a null key is a group of its own, and the stitching join
+    # below can use the very partitioning of the per-segment window.
+    part = [SEG, KEY] if keys else [SEG]
+    if keys:
+        prepared = prepared.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
     ranged = (prepared.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys],
                                           *order_exprs)
               .withColumn(SEG, F.spark_partition_id())
               .checkpoint(eager=True))
 
-    w = Window.partitionBy(SEG, *keys).orderBy(*order_exprs)
+    w = Window.partitionBy(*part).orderBy(*order_exprs)
     local = ranged.withColumn(LPOS, F.row_number().over(w))
     lag_struct = F.struct(*[F.col(c) for c in lag_cols]) if lag_cols else None
     lead_struct = F.struct(*[F.col(c) for c in lead_cols]) if lead_cols else None
@@ -94,9 +93,10 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
         aggs.append(F.sum(sum_tmp[name]).alias(f"_segsum_{name}"))
     for name in running_max:
         aggs.append(F.max(max_tmp[name]).alias(f"_segmax_{name}"))
-    summary = local.groupBy(SEG, *keys).agg(*aggs)
+    summary = local.groupBy(*part).agg(*aggs)
 
-    ws = Window.partitionBy(*keys).orderBy(SEG) if keys else Window.orderBy(SEG)
+    # One row per (segment, key): a hot key has at most one row per segment.
+    ws = Window.partitionBy(KEY).orderBy(SEG) if keys else Window.orderBy(SEG)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_segn").over(before), F.lit(0)))
     for name in running_sums:
@@ -115,7 +115,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
                              if c in ("_seg_last", "_seg_first") or c.startswith("_segsum_")
                              or c.startswith("_segmax_")])
 
-    out = _null_safe_join(local, summary, [SEG, *keys])
+    out = local.join(summary, part)
     if position:
         out = out.withColumn(position, (F.col("_off") + F.col(LPOS)).cast("long"))
     if lag_struct is not None:
@@ -131,7 +131,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
         out = out.withColumn(name, F.col(f"_offsum_{name}") + F.col(f"_rs_{name}"))
     for name in running_max:
         out = out.withColumn(name, F.greatest(F.col(f"_offmax_{name}"), F.col(f"_rm_{name}")))
-    internal = [SEG, LPOS, "_lag_local", "_lead_local", "_segn", "_off", "_prev_last",
+    internal = [SEG, KEY, LPOS, "_lag_local", "_lead_local", "_segn", "_off", "_prev_last",
                 "_next_first", "_key_first"]
     for name in running_sums:
         internal += [sum_tmp[name], f"_rs_{name}", f"_offsum_{name}"]
