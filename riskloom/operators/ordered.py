@@ -50,7 +50,6 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     shared_dir(spark)  # checkpoints need the shared folder configured
     running_sums = dict(running_sums or {})
     running_max = dict(running_max or {})
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_exprs = list(order)
     sum_tmp = {name: f"_v_{name}" for name in running_sums}
     prepared = df
@@ -65,10 +64,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[Column], *,
     part = [SEG, KEY] if keys else [SEG]
     if keys:
         prepared = prepared.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
-    ranged = (prepared.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys],
-                                          *order_exprs)
-              .withColumn(SEG, F.spark_partition_id())
-              .checkpoint(eager=True))
+    range_cols = [*[F.col(k).asc_nulls_last() for k in keys], *order_exprs]
+    # Without an explicit count, adaptive execution merges neighbouring
+    # ranges up to its advisory partition size, so segments stay bounded in
+    # bytes at any scale (merging keeps ranges in order).
+    ranged = (prepared.repartitionByRange(partitions, *range_cols) if partitions
+              else prepared.repartitionByRange(*range_cols))
+    ranged = ranged.withColumn(SEG, F.spark_partition_id()).checkpoint(eager=True)
 
     w = Window.partitionBy(*part).orderBy(*order_exprs)
     local = ranged.withColumn(LPOS, F.row_number().over(w))

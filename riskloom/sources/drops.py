@@ -173,9 +173,10 @@ def audit(drops: DataFrame) -> DataFrame:
     (received more than a day after its folder's first file)."""
     active = choose_active(drops).select("drop_id", F.lit(True).alias("active"))
     status = file_status(tokenize(drops))
-    first = F.min("received_at").over(Window.partitionBy("folder"))
+    first = F.min(F.unix_micros("received_at")).over(Window.partitionBy("folder"))
+    day = 24 * 3600 * 1_000_000
     base = drops.select("drop_id", "file_name",
-                        (F.col("received_at") > first + F.expr("INTERVAL 1 DAY")).alias("late"))
+                        (F.unix_micros("received_at") - first > day).alias("late"))
     out = base.join(active, "drop_id", "left").join(status, "drop_id", "left")
     return out.select("drop_id", F.col("file_name").isin(*CANDIDATES).alias("candidate"),
                       F.coalesce("active", F.lit(False)).alias("active"),
