@@ -6,13 +6,14 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from conftest import duck
 from helpers import rows
 from riskloom.operators import cohorts
 from riskloom.operators.scoring import score
 from riskloom.plans import drops as drop_jobs
 from riskloom.plans.common import encounters, terms_scorer
 from riskloom.sources import drops as dr
-from riskloom.streaming import jobs
+from riskloom.streaming import jobs, runs
 from riskloom.streaming.tables import stream_source
 
 
@@ -44,9 +45,10 @@ def test_scoring_and_kpis_survive_restart(spark, small, tmp_path):
         (jobs.start_scoring, jobs.read_scoring,
          score(enc, scorer).select("row_id", "ENCOUNTER", "Risk_Score", "Risk_Label")),
         (jobs.start_cohort_kpis, jobs.read_cohort_kpis, cohorts.cohort_kpis(score(enc, scorer))),
-        (jobs.start_high_risk_alerts, jobs.read_high_risk_alerts, None),
-        (jobs.start_daily_counts, jobs.read_daily_counts, None),
-        (jobs.start_latest_state, jobs.read_latest_state, None),
+        (jobs.start_high_risk_alerts, jobs.read_high_risk_alerts,
+         runs.STREAM_HIGH_RISK_ALERTS_SQL),
+        (jobs.start_daily_counts, jobs.read_daily_counts, runs.STREAM_DAILY_ENCOUNTER_COUNTS_SQL),
+        (jobs.start_latest_state, jobs.read_latest_state, runs.STREAM_LATEST_ENCOUNTER_STATE_SQL),
     ]:
         name = start.__name__
         out, ck = str(tmp_path / name / "out"), str(tmp_path / name / "ck")
@@ -57,10 +59,8 @@ def test_scoring_and_kpis_survive_restart(spark, small, tmp_path):
         q = start(stream(), scorer, out, ck)
         q.awaitTermination()
         got = read(spark, out).toPandas()
-        if want is not None:
-            assert rows(got) == rows(want.toPandas())
-        else:
-            assert len(got) > 0
+        expected = duck(small, want) if isinstance(want, str) else want.toPandas()
+        assert rows(got) == rows(expected)
 
 
 def test_restart_does_not_double_or_lose_rows(spark, small, tmp_path):
@@ -143,3 +143,19 @@ def test_upsert_stream_equals_batch_upsert_with_displaced_file(spark, tmp_path):
     jobs.start_upsert(src, base, scorer, out, ck).awaitTermination()
     got = {r.ENCOUNTER: (r.source, r.source_id) for r in jobs.read_upserted(spark, out).collect()}
     assert got == {"k0": ("extract", 1), "k1": ("drop", 2)}
+
+
+def test_request_stream_answers_once_across_restart(spark, small, tmp_path):
+    folder = str(tmp_path / "requests")
+    _land(os.path.join(small, "patient_requests.parquet"), folder, 3, "requested_at")
+    scored = score(encounters(spark, small), terms_scorer(spark, small))
+    schema = spark.read.parquet(os.path.join(small, "patient_requests.parquet")).schema
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.start_request_predictions(stream_source(spark, folder, "part-000.parquet", schema),
+                                   scored, out, ck).awaitTermination()
+    # The same first file is listed again after the restart, with the rest.
+    jobs.start_request_predictions(stream_source(spark, folder, "*.parquet", schema,
+                                                 max_files_per_trigger=1),
+                                   scored, out, ck).awaitTermination()
+    got = jobs.read_request_predictions(spark, out).toPandas()
+    assert rows(got) == rows(duck(small, runs.STREAM_PATIENT_REQUEST_PREDICTIONS_SQL))
