@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import strip_ws
 from riskloom.functions.timeparse import parse_start, utc_date
-from riskloom.functions.numeric import nan_to_null
 from riskloom.operators import cohorts
 from riskloom.operators.patients import latest_order_key, predictions_as_of, with_patient_key
 from riskloom.operators.scoring import is_high_risk, risk_label, score
@@ -53,7 +52,6 @@ def start_cohort_kpis(stream: DataFrame, scorer, out: str, checkpoint: str, trig
     """Running encounters, high-risk count, readmission rate and mean stay;
     the one-row result is rewritten after each micro-batch."""
     kpis = cohorts.cohort_kpis(score(stream, scorer))
-    spark = stream.sparkSession
     return _start(kpis, checkpoint, trigger, mode="complete",
                   each=lambda df, bid: write_batch(df, out, bid))
 
