@@ -58,3 +58,9 @@ def test_tree_importances_rank_planted_features(spark, medium):
     top5 = set(imp.Feature.head(5))
     assert len(top5 & {"AGE", "LOS", "clinical_disorder"}) >= 2
     assert (imp.Importance.diff().dropna() <= 1e-12).all()
+
+
+def test_saved_model_scores_every_row(spark, medium):
+    got = learning.score_with_saved_model(spark, medium)
+    assert got.count() == spark.read.parquet(os.path.join(medium, "hospital_encounters.parquet")).count()
+    assert got.filter("Risk_Score IS NULL").count() == 0

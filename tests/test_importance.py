@@ -71,3 +71,18 @@ def test_report_excludes_location_and_keeps_null_names(spark):
                                 (None, 0.05)], "Feature string, Importance double")
     got = [r.Feature for r in importance.rank_report(df, 20).collect()]
     assert got == ["AGE", None]
+
+
+def test_permutation_keeps_each_columns_values(spark):
+    from collections import Counter
+    from pyspark.sql import functions as F
+    # Made-up rows with repeated values and nulls.
+    rows = [(i, float(i % 7) if i % 5 else None, "abc"[i % 3]) for i in range(200)]
+    df = spark.createDataFrame(rows, "row_id long, AGE double, GENDER string")
+    perm = importance._permuted(df, ["AGE", "GENDER"], "row_id", 3, 42).toPandas()
+    for r, part in perm.groupby("_r"):
+        def clean(v):
+            return None if v is None or v != v else v
+        moved = [(clean(n["AGE"]), n["GENDER"]) for n in part["_next"]]
+        own = [(clean(a), g) for a, g in zip(part.AGE, part.GENDER)]
+        assert len(part) == 200 and Counter(moved) == Counter(own)
