@@ -68,35 +68,41 @@ def kernel_density(df: DataFrame, value: str = "Hemoglobin", by: str = OUTCOME,
     """Gaussian kernel density per group on ``points`` even grid points from
     min - 2h to max + 2h, with Scott's bandwidth h = s * n^(-1/5).
 
-    Values are first counted per distinct value, and the grid (``points``
-    rows per group, a proven bound) is broadcast, so the work is distinct
-    values x grid points, spread over all tasks.  A group with fewer than
-    two values or no spread gives one row with a null density.
+    The per-group statistics (one row per label, a proven bound) are
+    collected, the grid (``points`` rows per group) is built from them and
+    broadcast, and values are counted per distinct value first; the work is
+    distinct values x grid points, spread over all tasks.  A group with
+    fewer than two values or no spread gives one row with a null density.
     """
+    spark = df.sparkSession
     vals = _group_values(df, value, by, labels)
     stats = (vals.groupBy(by)
              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                   F.min("v").alias("mn"), F.max("v").alias("mx"))
-             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    ok = (F.col("n") >= 2) & (F.col("s") > 0)
-    start = F.col("mn") - 2 * F.col("h")
-    stop = F.col("mx") + 2 * F.col("h")
-    step = (stop - start) / F.lit(float(points - 1))
-    grid = (stats.filter(ok)
-            .select(by, "n", "h", start.alias("start"), stop.alias("stop"), step.alias("step"),
-                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .withColumn("x", F.when(F.col("point") == points - 1, F.col("stop"))
-                        .otherwise(F.col("point") * F.col("step") + F.col("start")))
-            .select(by, "point", "x", "n", "h"))
+             .limit(len(labels) + 1).collect())
+    grid_rows, flat_rows = [], []
+    for r in stats:
+        g, n, s, mn, mx = r[by], r["n"], r["s"], r["mn"], r["mx"]
+        if n >= 2 and s is not None and s > 0:
+            h = s * float(n) ** -0.2
+            start, stop = mn - 2 * h, mx + 2 * h
+            step = (stop - start) / float(points - 1)
+            for k in range(points):
+                x = stop if k == points - 1 else k * step + start
+                grid_rows.append((g, k, x, n, h))
+        else:
+            flat_rows.append((g, 0, mn, None))
+    schema = f"{by} int, point int, x double, density double"
+    flat = spark.createDataFrame(flat_rows, schema)
+    if not grid_rows:
+        return flat.orderBy(by, "point")
+    grid = spark.createDataFrame(grid_rows, f"{by} int, point int, x double, n long, h double")
     counts = vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("cnt"))
     z = (F.col("x") - F.col("v")) / F.col("h")
     dens = (counts.join(F.broadcast(grid), by)
             .groupBy(by, "point", "x", "n", "h")
             .agg(F.sum(F.col("cnt") * F.exp(-0.5 * z * z)).alias("k"))
-            .select(by, F.col("point").cast("int").alias("point"), "x",
+            .select(by, "point", "x",
                     (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))))
                     .alias("density")))
-    flat = (stats.filter(~ok)
-            .select(by, F.lit(0).alias("point"), F.col("mn").alias("x"),
-                    F.lit(None).cast("double").alias("density")))
     return dens.unionByName(flat).orderBy(by, "point")
