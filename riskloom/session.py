@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of ordered scans are removed once no DataFrame uses
+    # them, so the shared folder does not grow with every job.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
