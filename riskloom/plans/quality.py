@@ -72,3 +72,29 @@ def select_features(spark: SparkSession, root: str, manifest_id: int = 5) -> Dat
     fails naming every feature the extract lacks."""
     names = manifests.feature_list(read_table(spark, root, "feature_manifests"), manifest_id)
     return manifests.select_features(encounters(spark, root), names)
+
+
+RESOLVE_FEATURE_LIST_SQL = """
+WITH l AS (SELECT DISTINCT manifest_id, line_no, line FROM feature_manifests),
+f AS (SELECT manifest_id, min(line_no) AS first_no FROM l GROUP BY manifest_id),
+h AS (
+  SELECT l.manifest_id, f.first_no,
+         coalesce(list_position(string_split(l.line, ','), 'features'), 0) AS hdr
+  FROM l JOIN f ON l.manifest_id = f.manifest_id AND l.line_no = f.first_no
+),
+n AS (
+  SELECT l.manifest_id, l.line_no, h.hdr > 0 AS has_header,
+         CASE WHEN h.hdr > 0 THEN
+                CASE WHEN l.line_no > h.first_no THEN string_split(l.line, ',')[h.hdr] END
+              ELSE string_split(l.line, ',')[1] END AS feature
+  FROM l JOIN h USING (manifest_id)
+),
+k AS (
+  SELECT * FROM n
+  WHERE feature IS NOT NULL AND feature <> '' AND (has_header OR feature NOT IN ('0', 'features'))
+)
+SELECT manifest_id, (row_number() OVER (PARTITION BY manifest_id ORDER BY line_no))::INT AS position,
+       feature,
+       feature IN (SELECT column_name FROM (DESCRIBE hospital_encounters)) AS present
+FROM k ORDER BY manifest_id, position
+"""
