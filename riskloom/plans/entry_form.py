@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import scenarios
 from riskloom.operators.scoring import score
-from riskloom.plans.common import DEFAULT_MODEL, encounters, terms_scorer, trim_sql
+from riskloom.plans.common import DEFAULT_MODEL, encounters, scored_sql, terms_scorer, trim_sql
 from riskloom.sources.tables import read_table
 
 _BOUNDS = [("AGE", 0, 100), ("BMI", 10, 60), ("Hemoglobin", 5, 22), ("Systolic_BP", 80, 220),
@@ -57,3 +57,34 @@ def scenario_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-bounds numbers and never-seen text values of each scenario."""
     options = scenarios.category_options(encounters(spark, root))
     return scenarios.validate_scenarios(read_table(spark, root, "risk_scenarios"), options)
+
+
+def _filled_scenarios_sql() -> str:
+    from riskloom.sources.tables import STANDARD_FEATURES
+    num = [c for c, _lo, _hi in _BOUNDS]
+    text = list(scenarios.TEXT_FIELDS)
+    cols = []
+    for c in STANDARD_FEATURES:
+        if c in num:
+            cols.append(f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, "
+                        f"(SELECT median({c}) FROM hospital_encounters WHERE NOT isnan({c}))) AS {c}")
+        elif c in text:
+            cols.append(f"coalesce({c}, (SELECT min({trim_sql(c)}) FROM hospital_encounters "
+                        f"WHERE {c} IS NOT NULL)) AS {c}")
+        elif c in ("ETHNICITY", "ZIP"):
+            cols.append(f"NULL::VARCHAR AS {c}")
+        elif c in ("behavioral_finding", "clinical_disorder", "other_finding", "social_finding"):
+            cols.append(f"NULL::INTEGER AS {c}")
+        else:
+            cols.append(f"NULL::DOUBLE AS {c}")
+    return "filled AS (\n  SELECT scenario_id AS row_id,\n    " + ",\n    ".join(cols) + \
+        "\n  FROM risk_scenarios\n)"
+
+
+SCORE_MANUAL_ENTRIES_SQL = f"""
+WITH {_filled_scenarios_sql()},
+{scored_sql("filled")}
+SELECT row_id AS scenario_id, Risk_Score,
+       CASE WHEN Risk_Score >= 0.30 THEN 'High Risk' ELSE 'Low Risk' END AS Risk_Label
+FROM scored
+"""

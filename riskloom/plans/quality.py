@@ -98,3 +98,8 @@ SELECT manifest_id, (row_number() OVER (PARTITION BY manifest_id ORDER BY line_n
        feature IN (SELECT column_name FROM (DESCRIBE hospital_encounters)) AS present
 FROM k ORDER BY manifest_id, position
 """
+
+# Manifest 5 lists AGE, LOS, clinical_disorder and GENDER.
+SELECT_FEATURES_SQL = """
+SELECT row_id, AGE, LOS, clinical_disorder, GENDER FROM hospital_encounters
+"""
