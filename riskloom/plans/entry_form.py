@@ -88,3 +88,24 @@ SELECT row_id AS scenario_id, Risk_Score,
        CASE WHEN Risk_Score >= 0.30 THEN 'High Risk' ELSE 'Low Risk' END AS Risk_Label
 FROM scored
 """
+
+
+def _scenario_checks_sql() -> str:
+    viol = ", ".join(f"CASE WHEN NOT isnan({c}) AND ({c} < {lo} OR {c} > {hi}) THEN '{c}' END"
+                     for c, lo, hi in _BOUNDS)
+    unknown = ", ".join(
+        f"CASE WHEN {c} IS NOT NULL AND {trim_sql(c)} NOT IN "
+        f"(SELECT option FROM opts WHERE field = '{c}') THEN '{c}' END"
+        for c in scenarios.TEXT_FIELDS)
+    return f"""
+WITH opts AS ({CATEGORY_OPTIONS_SQL}),
+chk AS (
+  SELECT scenario_id, list_filter([{viol}], lambda x: x IS NOT NULL) AS v,
+         list_filter([{unknown}], lambda x: x IS NOT NULL) AS u
+  FROM risk_scenarios
+)
+SELECT scenario_id, len(v)::INT AS violations, v AS violated_fields, u AS unknown_fields FROM chk
+"""
+
+
+SCENARIO_VALIDATION_REPORT_SQL = _scenario_checks_sql()
