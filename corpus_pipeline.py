@@ -20,29 +20,29 @@ from riskloom.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the folder's labels finds clean."""
     model = toxicity.fit_model(docs, read_table(spark, sf_dir, "labels"))
-    return (docs.withColumn("_found", toxicity.toxicity(F.col("text"), model))
-            .filter(F.col("_found.score") < toxicity.TOXIC_FROM).select(*docs.columns))
+    return docs.filter(toxicity.toxicity(F.col("text"), model)["score"] < toxicity.TOXIC_FROM)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of a passage; emptied documents go."""
-    cut = line_chunks.remove_repeated_passages(docs, min_words=16)
-    emptied = (F.col("removed") > 0) & (F.trim("text") == "")
-    size = F.when(F.col("removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.filter(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", size).select(*docs.columns)
+    cut = line_chunks.remove_repeated_passages(docs, min_words=16, removed="_removed")
+    shorter = F.col("_removed") > 0
+    size = F.when(shorter, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.filter(~shorter | (F.trim("text") != "")).withColumn("n_chars", size).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, with the smallest id, of each group of near duplicates."""
     groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document"))
     mixed = mixing.mix_by_rank(sized, [3, 1, 2], share=1.5, max_epochs=2, seed=17)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("repeats")))).select(*docs.columns)
+    return mixed.select(F.explode(F.array_repeat("document", F.col("repeats")))).select("col.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

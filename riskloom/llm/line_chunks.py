@@ -19,18 +19,18 @@ LINE_END = r"(?<=[.,;:!?\n])"
 CUT = "﷐"
 
 
-def with_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``chunks``, the text cut into runs of lines that together give it.
+def chunks_of(text: Column) -> Column:
+    """``text`` cut into runs of lines; put together, they give the text.
 
     The hash of two neighbouring lines' hashes decides whether a chunk ends
     between them; half of all line ends are such ends.
     """
-    hashed = docs.withColumn("_lines", F.transform(
-        F.split("text", LINE_END), lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash"))))
-    following = F.slice("_lines", 2, F.greatest(F.size("_lines"), F.lit(1)))
-    marked = F.zip_with("_lines", following, lambda a, b: F.when(
-        F.xxhash64(a["hash"], b["hash"]) % 2 == 0, F.concat(a["line"], F.lit(CUT))).otherwise(a["line"]))
-    return hashed.withColumn("chunks", F.split(F.array_join(marked, ""), CUT)).drop("_lines")
+    lines = F.transform(F.split(text, LINE_END), lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
+    # Both arguments read the same lines; naming them once keeps the cost at one pass.
+    marked = F.transform(F.array(lines), lambda own: F.zip_with(
+        own, F.slice(own, 2, F.greatest(F.size(own), F.lit(1))),
+        lambda a, b: F.when(F.xxhash64(a["hash"], b["hash"]) % 2 == 0, F.concat(a["line"], F.lit(CUT))).otherwise(a["line"])))
+    return F.split(F.array_join(marked[0], ""), CUT)
 
 
 def words_in(text: Column) -> Column:
@@ -51,39 +51,38 @@ def long_runs(chunks: DataFrame, min_words: int) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("runs")))
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "removed") -> DataFrame:
     """``docs`` without the later copies of passages that repeat.
 
-    Needs ``doc_id`` and ``text``; other columns are kept, and ``removed`` is
-    added: the number of characters taken out.  A passage is a run of repeated
-    chunks with ``min_words`` words or more; its copy with the smallest
-    ``doc_id`` stays.  All rows are kept, and a text may become empty.  Null
-    and empty texts and rows with a null ``doc_id`` stay as they are; rows
-    with equal ``doc_id`` count as one document.
+    Needs ``doc_id`` and ``text``; other columns are kept, and the number of
+    characters taken out is added under the name ``removed``.  A passage is a
+    run of repeated chunks with ``min_words`` words or more; its copy with the
+    smallest ``doc_id`` stays.  All rows are kept, and a text may become
+    empty.  Null and empty texts and rows with a null ``doc_id`` stay as they
+    are; rows with equal ``doc_id`` count as one document.
     """
     texts = docs.select("doc_id", "text").filter("doc_id is not null")
-    hashes = (with_chunks(texts)
-              .select("doc_id", F.posexplode(F.transform("chunks", lambda c: F.struct(
+    hashes = (texts.select("doc_id", F.posexplode(F.transform(chunks_of(F.col("text")), lambda c: F.struct(
                   F.xxhash64(c).alias("hash"), words_in(c).alias("words")))).alias("place", "chunk"))
               .select("doc_id", "place", "chunk.hash", "chunk.words").checkpoint())
     repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
     suspects = long_runs(hashes.join(repeated, "hash"), min_words)
 
-    compared = (with_chunks(texts.join(suspects, "doc_id"))
-                .withColumn("run", F.explode("runs"))
-                .select("doc_id", F.posexplode(F.slice("chunks", F.col("run.from") + 1, F.col("run.to") - F.col("run.from") + 1)),
-                        F.col("run.from").alias("from"))
-                .select("doc_id", (F.col("from") + F.col("pos")).alias("place"), F.col("col").alias("chunk")))
+    run_chunks = F.slice("chunks", F.col("run.from") + 1, F.col("run.to") - F.col("run.from") + 1)
+    compared = (texts.join(suspects, "doc_id").select("doc_id", "runs", chunks_of(F.col("text")).alias("chunks"))
+                .select("doc_id", "chunks", F.explode("runs").alias("run"))
+                .select("doc_id", "run.from", F.posexplode(run_chunks).alias("step", "chunk"))
+                .select("doc_id", (F.col("from") + F.col("step")).alias("place"), "chunk"))
     # Grouping and joining by the text itself compares the bytes.
     first = compared.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     copies = (compared.join(first, "chunk").filter(F.struct("doc_id", "place") != F.col("first"))
               .select("doc_id", "place", words_in(F.col("chunk")).alias("words")))
-    gone = long_runs(copies, min_words).select(F.col("doc_id").alias("gone_id"), "runs")
-
-    found = docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left")
-    cut = with_chunks(found.withColumn("_whole", F.col("text")).withColumn("text", F.when(F.col("runs").isNotNull(), F.col("text"))))
-    rest = F.array_join(F.filter("chunks", lambda c, i: ~F.exists("runs", lambda r: i.between(r["from"], r["to"]))), "")
-    text = F.when(F.col("runs").isNull(), F.col("_whole")).otherwise(rest)
-    return (cut.withColumn("text", text)
-            .withColumn("removed", F.coalesce(F.length("_whole") - F.length("text"), F.lit(0)))
-            .select(*docs.columns, "removed"))
+    gone = long_runs(copies, min_words).select(F.col("doc_id").alias("_gone_id"), F.col("runs").alias("_gone_runs"))
+
+    found = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    repeats = F.col("_gone_runs").isNotNull()
+    kept = F.filter(chunks_of(F.when(repeats, docs["text"])),
+                    lambda c, i: ~F.exists("_gone_runs", lambda r: i.between(r["from"], r["to"])))
+    return (found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(docs["text"]))
+            .select(*[F.col("_kept_text").alias("text") if c == "text" else docs[c] for c in docs.columns],
+                    F.when(repeats, F.length(docs["text"]) - F.length("_kept_text")).otherwise(0).alias(removed)))

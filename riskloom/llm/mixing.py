@@ -43,13 +43,15 @@ def fill_targets(sources: DataFrame, budget: Column, max_epochs: float) -> DataF
 def repeat_documents(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Add the source's ``source_size`` and ``target``, and ``repeats``.
 
-    ``docs`` has ``doc_id``, ``source`` and ``size``; other columns are kept.
+    ``docs`` has ``doc_id``, ``source`` and ``size``; other columns are kept,
+    but for those with the names of added ones.
     A source's documents are all taken as often as whole epochs fit into the
     target.  One more time are taken the first in an order seeded by ``seed``,
     up to the document at which the target is reached; it is in if at least
     half of it fits.  The same rows and seed give the same mix.  Repeated rows
     with one ``doc_id`` stand at one place of the order.
     """
+    docs = docs.drop("source_size", "target", "repeats")
     order = F.xxhash64(F.lit(seed), "doc_id")
     aims = targets.select("source", "source_size", "target",
                           F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
@@ -63,11 +65,11 @@ def repeat_documents(docs: DataFrame, targets: DataFrame, seed: int) -> DataFram
             .groupBy("source").agg(F.max("place").alias("last_place")))
     aims = (aims.join(last.withColumnRenamed("source", "last_source"),
                       F.col("source").eqNullSafe(F.col("last_source")), "left")
-            .select(F.col("source").alias("aim_source"), "source_size", "target", "epochs", "last_place"))
-    extra = F.when(order <= F.col("last_place"), 1).otherwise(0)
-    return (docs.join(aims, F.col("source").eqNullSafe(F.col("aim_source")))
-            .withColumn("repeats", (F.col("epochs") + extra).cast("int"))
-            .select(*docs.columns, "source_size", "target", "repeats"))
+            .select(F.col("source").alias("_aim_source"), "source_size", "target",
+                    F.col("epochs").alias("_epochs"), F.col("last_place").alias("_last_place")))
+    extra = F.when(order <= F.col("_last_place"), 1).otherwise(0)
+    return (docs.join(aims, F.col("source").eqNullSafe(F.col("_aim_source")))
+            .select(*docs.columns, "source_size", "target", (F.col("_epochs") + extra).cast("int").alias("repeats")))
 
 
 def mix_by_rank(docs: DataFrame, weights: list[float], share: float, max_epochs: float, seed: int) -> DataFrame:

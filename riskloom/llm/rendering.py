@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
 # Blocks that stand between blank lines, and blocks that only start a new line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "article",
           "section", "hr", "fieldset"}
@@ -225,7 +225,8 @@ def table_lines(node: Element) -> list[str]:
 def render(html: str | None) -> str:
     """Visible text of a page; empty for a null or an empty page."""
     builder = TreeBuilder()
-    builder.feed(html or "")
+    # HTML reads marked sections as comments; the tokenizer may refuse them.
+    builder.feed((html or "").replace("<![", "<! ["))
     builder.close()
     return "\n".join(lines_of([builder.root]))
 

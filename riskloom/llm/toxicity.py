@@ -73,7 +73,7 @@ def choose_features(words: list[list[set[str]]], toxic: np.ndarray, min_document
         seen.update(features)
         if label:
             seen_toxic.update(features)
-    often = 1.5 * toxic.mean()
+    often = 1.5 * toxic.sum() / max(1, len(toxic))
     return {f: i for i, f in enumerate(sorted(
         f for f, n in seen_toxic.items() if n >= min_documents and n > often * seen[f]))}
 
