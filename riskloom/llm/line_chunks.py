@@ -5,7 +5,8 @@ that a passage set into the middle of a paragraph has lines of its own.  A
 rolling hash over the hashes of neighbouring lines chooses where chunks end:
 the same passage is cut at the same places wherever it stands.  Hashes find
 the documents with long repeated passages; only these documents' chunks are
-compared byte by byte, and all but the first copy of a passage go.
+compared byte by byte, and all but the first copy of a passage go.  Should
+different chunks ever share a hash, all of them stay.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     empty.  Null and empty texts and rows with a null ``doc_id`` stay as they
     are; rows with equal ``doc_id`` count as one document.
     """
-    texts = docs.select("doc_id", "text").filter("doc_id is not null")
+    known = docs.filter("doc_id is not null")
+    texts = known.select("doc_id", "text")
     hashes = (texts.select("doc_id", F.posexplode(F.transform(chunks_of(F.col("text")), lambda c: F.struct(
                   F.xxhash64(c).alias("hash"), words_in(c).alias("words")))).alias("place", "chunk"))
               .select("doc_id", "place", "chunk.hash", "chunk.words").checkpoint())
@@ -72,17 +74,22 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     compared = (texts.join(suspects, "doc_id").select("doc_id", "runs", chunks_of(F.col("text")).alias("chunks"))
                 .select("doc_id", "chunks", F.explode("runs").alias("run"))
                 .select("doc_id", "run.from", F.posexplode(run_chunks).alias("step", "chunk"))
-                .select("doc_id", (F.col("from") + F.col("step")).alias("place"), "chunk"))
-    # Grouping and joining by the text itself compares the bytes.
-    first = compared.groupBy("chunk").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    copies = (compared.join(first, "chunk").filter(F.struct("doc_id", "place") != F.col("first"))
-              .select("doc_id", "place", words_in(F.col("chunk")).alias("words")))
+                .select("doc_id", (F.col("from") + F.col("step")).alias("place"), "chunk", F.xxhash64("chunk").alias("hash"),
+                        words_in(F.col("chunk")).alias("words")))
+    # Copies are equal byte for byte if the least and the greatest text of a
+    # hash are the same.  Each task sends one text per hash for that.
+    first = (compared.groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"),
+                                          F.min(F.struct("doc_id", "place")).alias("first"))
+             .filter("least = greatest").select("hash", "first"))
+    copies = compared.drop("chunk").join(first, "hash").filter(F.struct("doc_id", "place") != F.col("first"))
     gone = long_runs(copies, min_words).select(F.col("doc_id").alias("_gone_id"), F.col("runs").alias("_gone_runs"))
 
-    found = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left")
+    # The same rows by the same key as above, so that texts are moved once.
+    found = known.join(gone, known["doc_id"] == gone["_gone_id"], "left")
     repeats = F.col("_gone_runs").isNotNull()
-    kept = F.filter(chunks_of(F.when(repeats, docs["text"])),
+    kept = F.filter(chunks_of(F.when(repeats, F.col("text"))),
                     lambda c, i: ~F.exists("_gone_runs", lambda r: i.between(r["from"], r["to"])))
-    return (found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(docs["text"]))
-            .select(*[F.col("_kept_text").alias("text") if c == "text" else docs[c] for c in docs.columns],
-                    F.when(repeats, F.length(docs["text"]) - F.length("_kept_text")).otherwise(0).alias(removed)))
+    cut = found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(F.col("text"))).select(
+        *[F.col("_kept_text").alias("text") if c == "text" else c for c in docs.columns],
+        F.when(repeats, F.length("text") - F.length("_kept_text")).otherwise(0).alias(removed))
+    return cut.unionByName(docs.filter("doc_id is null").withColumn(removed, F.lit(0)))
