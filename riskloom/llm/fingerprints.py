@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 CHECK_BITS = np.uint64(16)
+AT_ONCE = 500  # documents whose tables are held side by side
 MOST_TURNS = 300  # of peeling; a table that takes longer counts as stuck
 
 
@@ -186,7 +187,8 @@ def fingerprint(text: Column) -> Column:
     """Fingerprint of a whole text.  A null text counts as an empty one."""
     @F.pandas_udf("string")
     def build(texts: pd.Series) -> pd.Series:
-        return pd.Series(fingerprint_texts(list(texts)), dtype=object)
+        parts = (fingerprint_texts(list(texts[i:i + AT_ONCE])) for i in range(0, len(texts), AT_ONCE))
+        return pd.Series([f for part in parts for f in part], dtype=object)
 
     return build(text)
 
@@ -195,6 +197,7 @@ def likeness(one: Column, other: Column) -> Column:
     """Share of paragraphs, from 0 to 1, that two fingerprints have in common."""
     @F.pandas_udf("double")
     def compare(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series(likeness_of(list(ones), list(others)))
+        parts = [likeness_of(list(ones[i:i + AT_ONCE]), list(others[i:i + AT_ONCE])) for i in range(0, len(ones), AT_ONCE)]
+        return pd.Series(np.concatenate([np.empty(0), *parts]))
 
     return compare(one, other)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import job_dir
+
 LINE_END = r"(?<=[.,;:!?\n])"
 # Stands between chunks while a text is cut.  Unicode reserves this code point
 # for such internal use; it is lost from texts that lose a passage.
@@ -64,9 +66,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     """
     known = docs.filter("doc_id is not null")
     texts = known.select("doc_id", "text")
-    hashes = (texts.select("doc_id", F.posexplode(F.transform(chunks_of(F.col("text")), lambda c: F.struct(
+    table = job_dir(docs.sparkSession, "line_hashes")
+    (texts.select("doc_id", F.posexplode(F.transform(chunks_of(F.col("text")), lambda c: F.struct(
                   F.xxhash64(c).alias("hash"), words_in(c).alias("words")))).alias("place", "chunk"))
-              .select("doc_id", "place", "chunk.hash", "chunk.words").checkpoint())
+              .select("doc_id", "place", "chunk.hash", "chunk.words").write.parquet(table))
+    hashes = docs.sparkSession.read.parquet(table)
     repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
     suspects = long_runs(hashes.join(repeated, "hash"), min_words)
 
