@@ -16,9 +16,13 @@ def nan_to_null(col: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+# Casts also take type suffixes and hexadecimal digits ('5d', '0x1p3').
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?|nan))\s*$"
+
+
 def parse_double(text: Column | str) -> Column:
-    """Text to double; text that does not parse, and NaN, become null."""
-    return nan_to_null(_c(text).try_cast("double"))
+    """Decimal text to double; text that does not parse, and NaN, become null."""
+    return F.when(_c(text).rlike(NUMBER), nan_to_null(_c(text)))
 
 
 def parse_int(text: Column | str) -> Column:
@@ -30,5 +34,4 @@ def parse_int(text: Column | str) -> Column:
 def clean_outcome(col: Column | str) -> Column:
     """Outcome to a 0/1 integer for importance scoring: missing, NaN and
     text that is not a number give 0; numbers are truncated toward zero."""
-    d = nan_to_null(_c(col).cast("string").try_cast("double"))
-    return F.coalesce(d.try_cast("int"), F.lit(0))
+    return F.coalesce(parse_int(_c(col).cast("string")), F.lit(0))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.text import real_id
@@ -16,47 +15,13 @@ def approx_distinct_patients(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(real_id("PATIENT"), rsd).cast("long").alias("patients"))
 
 
-def frequent_values(df: DataFrame, column: str, counters: int = 1000) -> DataFrame:
-    """Heavy-hitter estimates of a column (value, estimate) from mergeable
-    Misra-Gries summaries: each task keeps at most ``counters`` values, so
-    an estimate is never above the true count and at most
-    rows / (counters + 1) below it, however the rows are spread."""
-    schema = T.StructType([T.StructField("value", T.StringType()),
-                           T.StructField("estimate", T.LongType())])
-    k = int(counters)
-
-    def _prune(counts):
-        # Misra-Gries reduction: subtract the (k+1)-th largest count from all
-        # counters and keep the positive ones (at most k remain).
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches):
-        import pandas as pd
-        counts = None
-        for pdf in batches:
-            vc = pdf["v"].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _prune(counts)
-        if counts is None or counts.empty:
-            return
-        counts = _prune(counts)
-        yield pd.DataFrame({"value": counts.index.astype(str), "estimate": counts.astype("int64").values})
-
-    summaries = df.select(F.col(column).alias("v")).mapInPandas(summarize, schema)
-    return summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-
-
 def approx_top_conditions(df: DataFrame, k: int = 10, counters: int = 1000) -> DataFrame:
-    """The ``k`` most frequent conditions by Misra-Gries estimate, then the
-    exact frequency and readmission rate of just those ``k`` (a second pass
-    filtered by the collected candidate list, at most ``k`` values)."""
-    est = frequent_values(df, "DESCRIPTION", counters)
-    top = [r.value for r in est.orderBy(F.desc("estimate"), F.asc("value")).limit(k).collect()]
+    """The ``k`` most frequent conditions as estimated by a frequency sketch
+    of ``counters`` values, then the exact frequency and readmission rate of
+    just those ``k`` (a second pass filtered by at most ``k`` values)."""
+    known = df.filter(F.col("DESCRIPTION").isNotNull())
+    found = known.agg(F.expr(f"approx_top_k(DESCRIPTION, {int(k)}, {int(counters)})").alias("top")).first()["top"]
+    top = [r["item"] for r in found or []]
     if not top:
         return df.sparkSession.createDataFrame(
             [], "DESCRIPTION string, encounters long, readmission_rate double")

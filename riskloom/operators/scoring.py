@@ -14,6 +14,7 @@ A *scorer* is any object with ``transform(df) -> df`` that adds a
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Iterator, Tuple
 
@@ -63,10 +64,6 @@ class TermsScorer:
     A column the table lacks counts as missing.
     """
 
-    # A model is a handful of terms; refuse anything that is clearly a
-    # mis-specified table rather than a model.
-    MAX_TERMS = 100_000
-
     def __init__(self, terms: list[Term]):
         self.terms = list(terms)
         self.intercept = sum(t.weight for t in self.terms if t.term == INTERCEPT)
@@ -76,12 +73,9 @@ class TermsScorer:
         """Load one model from a terms table (model_id, term, level, weight,
         fill).  Repeated identical term rows are one term."""
         rows = (terms_df.filter(F.col("model_id") == model_id)
-                .select("term", "level", "weight", "fill").distinct()
-                .limit(cls.MAX_TERMS + 1).collect())
+                .select("term", "level", "weight", "fill").distinct().collect())
         if not rows:
             raise ValueError(f"model {model_id} has no terms")
-        if len(rows) > cls.MAX_TERMS:
-            raise ValueError(f"model {model_id} has more than {cls.MAX_TERMS} terms")
         terms = []
         for r in sorted(rows, key=lambda r: (r.term, r.level or "", r.weight)):
             fill = None if r.fill is None or r.fill != r.fill else float(r.fill)
@@ -225,6 +219,8 @@ def pipeline_input_columns(model) -> list[str]:
             if stage.hasParam(p) and stage.isDefined(stage.getParam(p)):
                 v = stage.getOrDefault(stage.getParam(p))
                 outs.extend(v if isinstance(v, list) else [v])
+        if stage.hasParam("statement"):  # an SQL stage names its columns in the text
+            outs.extend(re.findall(r"AS `([^`]+)`", stage.getOrDefault("statement")))
         for c in ins:
             if c not in produced and c not in inputs:
                 inputs.append(c)

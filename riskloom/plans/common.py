@@ -15,24 +15,9 @@ def encounters(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "hospital_encounters")
 
 
-_SCORERS: dict = {}
-
-
 def terms_scorer(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> TermsScorer:
-    """The linear-logistic model ``model_id`` of the model-terms table.
-
-    A model is loaded once per session and data folder (models are
-    artifacts: a changed model gets a new folder or model id); call
-    :func:`clear_models` to reload."""
-    key = (id(spark.sparkContext), root, model_id)
-    if key not in _SCORERS:
-        _SCORERS[key] = TermsScorer.from_table(read_table(spark, root, "risk_model_terms"), model_id)
-    return _SCORERS[key]
-
-
-def clear_models() -> None:
-    """Forget loaded models."""
-    _SCORERS.clear()
+    """The linear-logistic model ``model_id``, as the model-terms table has it now."""
+    return TermsScorer.from_table(read_table(spark, root, "risk_model_terms"), model_id)
 
 
 def _num(c: str) -> str:

@@ -84,20 +84,27 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, out_dir: str) -> tuple[s
 
 
 # Bump when record typing changes so that tables written earlier are not extended.
-TABLE_LAYOUT = "v1"
+TABLE_LAYOUT = "v2"
 
 
 def _stable_run_id(root: str) -> str:
-    return hashlib.md5(os.path.abspath(root).encode()).hexdigest()[:16] + "_" + TABLE_LAYOUT
+    return hashlib.md5(root.rstrip("/").encode()).hexdigest()[:16] + "_" + TABLE_LAYOUT
 
 
 def ingest_encounter_drops(spark: SparkSession, root: str) -> DataFrame:
     """Parse every folder's active CSV file into typed encounter records,
     quarantining unreadable files; the tables live in the shared folder
     and a rerun over the same drops adds nothing."""
+    return _current_records(spark, root)[0].select(*RECORD_COLUMNS)
+
+
+def _current_records(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """Ingested records of the files that are active now, and the folder of
+    the tables.  The tables also keep files that a better one has displaced."""
     out = job_dir(spark, "ingest", _stable_run_id(root))
-    rec_path, _q = ingest_drops(spark, read_drops(spark, root), out)
-    return spark.read.parquet(rec_path).select(*RECORD_COLUMNS)
+    drops = read_drops(spark, root)
+    rec_path, _q = ingest_drops(spark, drops, out)
+    return spark.read.parquet(rec_path).join(dr.choose_active(drops).select("drop_id"), "drop_id", "left_semi"), out
 
 
 def drop_file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -146,39 +153,31 @@ def scored_landed(spark: SparkSession, root: str, records: DataFrame,
 def score_landed_records(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Score newly landed records straight after ingest and append them to
     the scored-records table (records already there are skipped)."""
-    out = job_dir(spark, "ingest", _stable_run_id(root))
-    rec_path, _q = ingest_drops(spark, read_drops(spark, root), out)
-    records = spark.read.parquet(rec_path)
+    records, out = _current_records(spark, root)
     scored = scored_landed(spark, root, records, model_id)
-    scored_path = os.path.join(out, f"scored_model_{model_id}")
+    # A changed model starts a table of its own.
+    model = hashlib.md5(repr(terms_scorer(spark, root, model_id).terms).encode()).hexdigest()[:12]
+    scored_path = os.path.join(out, f"scored_model_{model_id}_{model}")
     existing = _read_or_none(spark, scored_path)
     new = scored if existing is None else scored.join(
         existing.select("drop_id").distinct(), "drop_id", "left_anti")
     new.write.mode("append").parquet(scored_path)
-    return spark.read.parquet(scored_path).select("drop_id", "record_no", "Risk_Score",
-                                                  "Risk_Label", "stored")
+    return (spark.read.parquet(scored_path).join(records.select("drop_id").distinct(), "drop_id", "left_semi")
+            .select("drop_id", "record_no", "Risk_Score", "Risk_Label", "stored"))
 
 
 def upsert_scored_encounters(spark: SparkSession, root: str,
                              model_id: int = DEFAULT_MODEL) -> DataFrame:
     """One current scored row per encounter key: the extract's rows, then
-    the landed records, the latest delivery winning.  The merged table is
-    written to the shared folder; applying the same deliveries again gives
-    the same table."""
+    the landed records, the latest delivery winning.  Each run publishes the
+    merged table as a new version in the shared folder, so a failed run leaves
+    the last one as it is; the same deliveries give the same table."""
     scorer = terms_scorer(spark, root, model_id)
-    out = job_dir(spark, "upsert", _stable_run_id(root) + f"_m{model_id}")
     records, _q = parsed_active_records(read_drops(spark, root))
     drops = read_drops(spark, root).select("drop_id", "received_at")
     deliveries = deliveries_from_extract(encounters(spark, root), scorer).unionByName(
         deliveries_from_drops(records.join(drops, "drop_id"), scorer))
-    state_path = os.path.join(out, "state")
-    previous = _read_or_none(spark, state_path)
-    if previous is not None:
-        deliveries = previous.unionByName(deliveries)
-    merged = latest_per_encounter(deliveries)
-    tmp = os.path.join(out, "next")
-    merged.write.mode("overwrite").parquet(tmp)
-    merged = spark.read.parquet(tmp)
-    merged.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path).select(
+    version = job_dir(spark, "upsert")
+    latest_per_encounter(deliveries).write.parquet(version)
+    return spark.read.parquet(version).select(
         "ENCOUNTER", "source", "source_id", "record_no", "PATIENT", "Risk_Score", "Risk_Label")

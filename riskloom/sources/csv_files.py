@@ -9,10 +9,11 @@ dropped and an absent column is null.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.numeric import parse_double, parse_int
 from riskloom.sources.drops import MISSING_TOKENS, RECORD_SCHEMA
@@ -49,13 +50,13 @@ def read_encounters(spark: SparkSession, path, schema: T.StructType = RECORD_SCH
 
 
 def read_first_available(spark: SparkSession, paths, reader=None) -> DataFrame:
-    """Read the first of ``paths`` that resolves (later ones are fallbacks);
+    """Read the first of ``paths`` that is there and readable (later ones are fallbacks);
     ``reader`` defaults to parquet."""
     reader = reader or (lambda p: spark.read.parquet(p))
     errors = []
     for p in paths:
         try:
             return reader(p)
-        except AnalysisException as exc:
-            errors.append(f"{p}: {exc.getCondition() or exc}")
+        except (PySparkException, Py4JJavaError) as exc:  # missing, or not a readable file
+            errors.append(f"{p}: {str(exc).splitlines()[0]}")
     raise FileNotFoundError("no readable source among: " + "; ".join(errors))

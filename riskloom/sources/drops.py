@@ -88,6 +88,7 @@ def tokenize(drops: DataFrame) -> DataFrame:
             text = text[1:]
         if text.strip("\r\n") == "":
             return None, [], "empty"
+        csv.field_size_limit(max(csv.field_size_limit(), len(text)))  # a field may be as long as the file
         try:
             rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
         except csv.Error:

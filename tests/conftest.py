@@ -1,17 +1,12 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from helpers import data_root
 
 from riskloom.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session("local[8]", shuffle_partitions=8,
@@ -29,11 +24,3 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck(root: str, sql: str):
-    con = duckdb.connect()
-    for f in os.listdir(root):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
-    return con.execute(sql).df()

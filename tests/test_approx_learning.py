@@ -16,16 +16,6 @@ def test_approx_distinct_within_five_percent(spark, medium):
     assert abs(a - e) <= 0.05 * e
 
 
-def test_frequent_values_never_over_and_bounded_under(spark):
-    rng = np.random.default_rng(5)
-    vals = [f"v{int(x)}" for x in rng.zipf(1.5, 20000) if x < 5000]
-    df = spark.createDataFrame(pd.DataFrame({"c": vals})).repartition(7)
-    est = {r.value: r.estimate for r in approx.frequent_values(df, "c", counters=50).collect()}
-    true = pd.Series(vals).value_counts()
-    for v, e in est.items():
-        assert e <= true[v] and true[v] - e <= len(vals) / 51
-
-
 def test_approx_top_conditions_exact_for_returned(spark, medium):
     got = insights.approx_top_conditions(spark, medium).toPandas().set_index("DESCRIPTION")
     exact = cohorts.readmission_by_top_conditions(spark, medium).toPandas().set_index("DESCRIPTION")

@@ -20,7 +20,7 @@ JOBS = [
     ("riskloom.plans.drops", "drop_file_audit"),
     ("riskloom.plans.insights", "approx_top_conditions"),
 ]
-PYTHON_ALLOWED = {"drop_file_audit", "approx_top_conditions"}
+PYTHON_ALLOWED = {"drop_file_audit"}
 
 
 def _plan(df):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck
+from helpers import data_root, duck
 from helpers import assert_same
 
 MODULES = ["riskloom.plans.scoring", "riskloom.plans.patients", "riskloom.plans.clinical",

@@ -6,7 +6,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import duck
+from helpers import duck
 from helpers import rows
 from riskloom.operators import cohorts
 from riskloom.operators.scoring import score
