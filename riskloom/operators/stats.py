@@ -2,10 +2,10 @@
 
 ``percentile``/``median`` aggregates hold every distinct value of a column
 in one task's memory; fine for a blood pressure, not for a cost column with
-a distinct value per encounter.  Here values are first counted per
-distinct value (a partial aggregate), then ordered with
-:func:`ordered_scan`, and the order statistic is read from the running
-counts -- every step is partitioned.
+a distinct value per encounter.  Here values near the wanted ranks are
+counted (a partial aggregate), then ordered with :func:`ordered_scan`, and
+the order statistic is read from the running counts -- every step is
+partitioned.
 """
 
 from __future__ import annotations
@@ -24,109 +24,43 @@ def _long_values(df: DataFrame, cols: list[str], cast: str, clean) -> DataFrame:
     return df.select(F.inline(items)).filter(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs=(0.5,), accuracy: int = 10_000,
-                    max_bracket: int = 500_000) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs=(0.5,), accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics
     (position ``(n-1)p`` from 0) of non-null, non-NaN values, per column:
     rows ``feature, n, q0, q1, ...`` (one q per probability).  Columns with
     no value give no row.
 
-    Fast path: ``percentile_approx`` (rank error at most n/accuracy) gives a
-    value bracket around each target rank; one more pass counts the values
-    below each bracket and the distinct values inside it.  The bracket is
-    collected only when its size is checked to be at most ``max_bracket``
-    rows, and the order statistics are verified to fall inside it;
-    otherwise the fully partitioned :func:`exact_quantiles_scan` is used."""
+    ``percentile_approx`` misses a rank by at most ``n/accuracy``, so it gives
+    a narrow bracket of values around each target.  Only values inside a
+    bracket are told apart; the others count under the bracket edge below
+    them, which leaves the running counts at the targets as they are."""
     if not cols:
         raise ValueError("no columns")
-    vals = _long_values(df, cols, "double", nan_to_null)
-    eps = 3.0 / accuracy
-    edges = sorted({max(0.0, p - eps) for p in probs} | {min(1.0, p + eps) for p in probs})
-    approx = collect_rows(vals.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", edges, accuracy).alias("b")), len(cols))
-    if not approx:
-        return exact_quantiles_scan(df, cols, probs)
-    where = {e: i for i, e in enumerate(edges)}
-    spans = {}
-    for r in approx:
-        lo = min(r.b[where[max(0.0, p - eps)]] for p in probs)
-        hi = max(r.b[where[min(1.0, p + eps)]] for p in probs)
-        spans[r.feature] = (r.n, lo, hi)
-    lo_of = F.create_map(*[x for f, (_n, lo, _hi) in spans.items() for x in (F.lit(f), F.lit(lo))])
-    hi_of = F.create_map(*[x for f, (_n, _lo, hi) in spans.items() for x in (F.lit(f), F.lit(hi))])
-    tagged = vals.withColumn("_lo", lo_of[F.col("feature")]).withColumn("_hi", hi_of[F.col("feature")])
-    below = {r.feature: r.below for r in collect_rows(
-        tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("_lo")).alias("below")),
-        len(cols))}
-    bracket = (tagged.filter((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
-               .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    if bracket.count() > max_bracket:
-        return exact_quantiles_scan(df, cols, probs)
-    per = {}
-    for r in bracket.collect():
-        per.setdefault(r.feature, []).append((r.value, r.cnt))
-    out = []
-    for f, (n, _lo, _hi) in spans.items():
-        items = sorted(per.get(f, []))
-        start = below.get(f, 0)
-
-        def at(i, items=items, start=start):
-            acc = start
-            for v, c in items:
-                if acc <= i < acc + c:
-                    return v
-                acc += c
-            return None
-
-        qs = []
-        for p in probs:
-            pos = (n - 1) * p
-            lo_i, hi_i = int(pos // 1), int(-(-pos // 1))
-            a, b = at(lo_i), at(hi_i)
-            if a is None or b is None:
-                return exact_quantiles_scan(df, cols, probs)
-            frac = pos - lo_i
-            qs.append(a if frac == 0 else a + (b - a) * frac)
-        out.append((f, int(n), *qs))
-    schema = "feature string, n long, " + ", ".join(f"q{i} double" for i in range(len(probs)))
-    return df.sparkSession.createDataFrame(out, schema)
-
-
-def collect_rows(df: DataFrame, bound: int) -> list:
-    """Collect a result known to hold at most ``bound`` rows."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"expected at most {bound} rows")
-    return rows
-
-
-def exact_quantiles_scan(df: DataFrame, cols: list[str], probs=(0.5,)) -> DataFrame:
-    """Exact quantiles computed entirely in partitioned steps: counts per
-    distinct value, then running counts from :func:`ordered_scan`."""
-    if not cols:
-        raise ValueError("no columns")
-    counts = (_long_values(df, cols, "double", nan_to_null)
-              .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    scanned = ordered_scan(counts, ["feature"], [F.col("value").asc()], position=None,
+    values = _long_values(df, cols, "double", nan_to_null)
+    margin = 3.0 / accuracy
+    edges = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    brackets = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
+                                             F.percentile_approx("value", edges, accuracy).alias("edges"))
+    value = F.col("value")
+    inside = F.col("n") <= accuracy  # so few that ranks next to a target could lie outside
+    for i in range(len(probs)):
+        inside |= value.between(F.col("edges")[2 * i], F.col("edges")[2 * i + 1])
+    below = F.array_max(F.filter("edges", lambda edge: edge <= value))
+    # Broadcast: one row per column of the table.
+    counts = (values.join(F.broadcast(brackets), "feature")
+              .select("feature", "n", F.when(inside, value).otherwise(below).alias("value"))
+              .groupBy("feature", "n", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    scanned = ordered_scan(counts, ["feature"], [value.asc_nulls_first()], position=None,
                            running_sums={"cum": F.col("cnt")})
-    totals = counts.groupBy("feature").agg(F.sum("cnt").alias("n"))
-    # One row per feature: a proven bound of len(cols) rows.
-    with_n = scanned.join(F.broadcast(totals), "feature")
     before = F.col("cum") - F.col("cnt")
-    aggs = []
+    ends, quantiles = [], []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        lo_i, hi_i = F.floor(pos), F.ceil(pos)
-        aggs += [F.max(F.when((before <= lo_i) & (lo_i < F.col("cum")), F.col("value"))).alias(f"_lo{i}"),
-                 F.max(F.when((before <= hi_i) & (hi_i < F.col("cum")), F.col("value"))).alias(f"_hi{i}"),
-                 F.first(pos - F.floor(pos)).alias(f"_fr{i}")]
-    agg = with_n.groupBy("feature", "n").agg(*aggs)
-    outs = []
-    for i in range(len(probs)):
-        lo, hi, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
-        outs.append(F.when(fr == 0, lo).otherwise(lo + (hi - lo) * fr).alias(f"q{i}"))
-    return agg.select("feature", "n", *outs)
+        rank = (F.col("n") - 1) * F.lit(float(p))
+        for name, at in ((f"_lo{i}", F.floor(rank)), (f"_hi{i}", F.ceil(rank))):
+            ends.append(F.max(F.when((before <= at) & (at < F.col("cum")), value)).alias(name))
+        low, high, part = F.col(f"_lo{i}"), F.col(f"_hi{i}"), rank - F.floor(rank)
+        quantiles.append(F.when(part == 0, low).otherwise(low + (high - low) * part).alias(f"q{i}"))
+    return scanned.groupBy("feature", "n").agg(*ends).select("feature", "n", *quantiles)
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:

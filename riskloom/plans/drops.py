@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.numeric import clean_outcome, nan_to_null
-from riskloom.operators.scoring import risk_label
+from riskloom.functions.text import real_id, strip_ws
+from riskloom.functions.timeparse import parse_start
+from riskloom.operators.scoring import is_high_risk, risk_label
 from riskloom.operators.upsert import deliveries_from_drops, deliveries_from_extract, latest_per_encounter
 from riskloom.plans.common import DEFAULT_MODEL, encounters, terms_scorer
 from riskloom.session import job_dir
@@ -95,10 +97,10 @@ def ingest_encounter_drops(spark: SparkSession, root: str) -> DataFrame:
     """Parse every folder's active CSV file into typed encounter records,
     quarantining unreadable files; the tables live in the shared folder
     and a rerun over the same drops adds nothing."""
-    return _current_records(spark, root)[0].select(*RECORD_COLUMNS)
+    return current_records(spark, root)[0].select(*RECORD_COLUMNS)
 
 
-def _current_records(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def current_records(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """Ingested records of the files that are active now, and the folder of
     the tables.  The tables also keep files that a better one has displaced."""
     out = job_dir(spark, "ingest", _stable_run_id(root))
@@ -116,7 +118,11 @@ def resolve_metrics_source(spark: SparkSession, root: str,
                            metrics_name: str = "dataset.csv") -> DataFrame:
     """Per folder with a candidate: a readable configured export if there is
     one ('configured'), else the folder's active file ('active')."""
-    drops = read_drops(spark, root)
+    return metrics_sources(read_drops(spark, root), metrics_name)
+
+
+def metrics_sources(drops: DataFrame, metrics_name: str) -> DataFrame:
+    """The file behind the headline figures of every folder with a candidate."""
     active = dr.choose_active(drops)
     configured = drops.filter(F.col("file_name") == metrics_name)
     status = dr.file_status(dr.tokenize(configured)).filter("readable")
@@ -153,7 +159,7 @@ def scored_landed(spark: SparkSession, root: str, records: DataFrame,
 def score_landed_records(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Score newly landed records straight after ingest and append them to
     the scored-records table (records already there are skipped)."""
-    records, out = _current_records(spark, root)
+    records, out = current_records(spark, root)
     scored = scored_landed(spark, root, records, model_id)
     # A changed model starts a table of its own.
     model = hashlib.md5(repr(terms_scorer(spark, root, model_id).terms).encode()).hexdigest()[:12]
@@ -181,3 +187,50 @@ def upsert_scored_encounters(spark: SparkSession, root: str,
     latest_per_encounter(deliveries).write.parquet(version)
     return spark.read.parquet(version).select(
         "ENCOUNTER", "source", "source_id", "record_no", "PATIENT", "Risk_Score", "Risk_Label")
+
+
+def publish_landed_dashboards(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                              metrics_name: str = "dataset.csv") -> DataFrame:
+    """What the dashboard shows for every landing folder, from its files alone.
+
+    Returns the headline figures of each folder whose active file is readable.
+    A fresh folder under the shared one gets the tables ``worklist`` (high-risk
+    records by folder, highest score first), ``predictions`` (each patient's
+    latest encounter) and ``left_out`` (folders without a readable active file,
+    and why)."""
+    out = job_dir(spark, "landed_dashboards")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(os.path.join(out, name))
+        return spark.read.parquet(os.path.join(out, name))
+
+    drops = read_drops(spark, root)
+    folders = (dr.choose_active(drops).select("folder", F.col("drop_id").alias("active_drop_id"))
+               .join(metrics_sources(drops, metrics_name).select("folder", F.col("drop_id").alias("metrics_drop_id")), "folder"))
+    shown = folders.select(F.explode(F.array("active_drop_id", "metrics_drop_id")).alias("drop_id")).distinct()
+    tokens = stored(dr.tokenize(drops.join(shown, "drop_id", "left_semi")), "parsed_files")
+    scored = stored(scored_landed(spark, root, dr.typed_records(tokens), model_id), "scored_records")
+
+    files = tokens.groupBy(F.col("drop_id").alias("active_drop_id")).agg(
+        F.max("reason").alias("reason"), F.max(F.array_contains("header", "PATIENT")).alias("names_patients"))
+    folders = stored(folders.join(files, "active_drop_id"), "folders")
+    stored(folders.filter("reason is not null").select("folder", "active_drop_id", "reason"), "left_out")
+
+    active = scored.join(folders.select("folder", F.col("active_drop_id").alias("drop_id")), "drop_id")
+    stored(active.filter(is_high_risk("Risk_Score")).orderBy("folder", F.desc("Risk_Score"), "record_no"), "worklist")
+    at = parse_start("START")
+    stored(active.filter("PATIENT is not null").groupBy("folder", strip_ws("PATIENT").alias("patient")).agg(
+        F.max_by(F.struct("record_no", at.alias("START_DT"), "Risk_Score", "Risk_Label"),
+                 F.struct(at.isNotNull(), at, "record_no")).alias("latest")).select("folder", "patient", "latest.*"), "predictions")
+
+    high = F.count_if(is_high_risk("Risk_Score"))
+    headline = scored.groupBy(F.col("drop_id").alias("metrics_drop_id")).agg(
+        F.count(F.lit(1)).alias("encounters"), high.alias("high_risk_encounters"),
+        (100 * F.avg("READMISSION_30")).alias("readmission_rate_pct"), F.avg(nan_to_null("LOS")).alias("mean_los"))
+    care = scored.groupBy(F.col("drop_id").alias("active_drop_id")).agg(
+        F.count(F.lit(1)).alias("records"), high.alias("worklist_encounters"), F.count_distinct(real_id("PATIENT")).alias("known"))
+    return (folders.filter("reason is null").join(headline, "metrics_drop_id", "left").join(care, "active_drop_id", "left")
+            .withColumn("patients", F.when(F.col("names_patients"), F.col("known")).otherwise(F.col("records")))
+            .fillna(0, ["encounters", "high_risk_encounters", "worklist_encounters", "patients"])
+            .select("folder", "active_drop_id", "metrics_drop_id", "encounters", "high_risk_encounters",
+                    "readmission_rate_pct", "mean_los", "worklist_encounters", "patients"))

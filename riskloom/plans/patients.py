@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import patients
+from riskloom.operators import explanations, patients
+from riskloom.operators.quality import dedupe
 from riskloom.operators.scoring import is_high_risk, score
 from riskloom.plans.common import (DEFAULT_MODEL, encounters, scored_sql, start_dt_sql,
                                    terms_scorer, trim_sql)
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import ENCOUNTER_COLUMNS, read_table
 
 _DUCK_PREFIX = "SET TimeZone='UTC';\n"
 
@@ -126,6 +127,32 @@ FROM w
 """
 
 
+def explain_newly_high_risk_patients(spark: SparkSession, root: str, model_id: int = 2) -> DataFrame:
+    """Patients who became high risk at their latest encounter, with what each
+    model input added to the rise; redelivered rows count once."""
+    return explanations.rises_to_high_risk(dedupe(encounters(spark, root)), terms_scorer(spark, root, model_id))
+
+
+EXPLAIN_NEWLY_HIGH_RISK_PATIENTS_SQL = _DUCK_PREFIX + f"""
+WITH {scored_sql(model_id=2)},
+visits AS (
+  SELECT min(row_id) AS row_id, any_value(Risk_Score) AS score, {trim_sql('PATIENT')} AS person, {start_dt_sql()} AS began
+  FROM scored GROUP BY {", ".join(ENCOUNTER_COLUMNS)}
+),
+w AS (
+  SELECT person, row_id, score, lead(row_id) OVER o AS previous_row_id, lead(score) OVER o AS previous_score,
+         row_number() OVER o AS place
+  FROM visits WHERE person NOT IN ('', 'nan', 'None') AND began IS NOT NULL
+  WINDOW o AS (PARTITION BY person ORDER BY began DESC, row_id DESC)
+),
+parts AS (SELECT row_id, term, sum(c) AS part FROM contrib GROUP BY ALL)
+SELECT w.person AS patient, a.term, w.previous_row_id, w.row_id AS latest_row_id, b.part AS before, a.part AS after,
+       a.part - b.part AS change
+FROM w JOIN parts a ON a.row_id = w.row_id JOIN parts b ON b.row_id = w.previous_row_id AND b.term = a.term
+WHERE w.place = 1 AND w.score >= 0.30 AND w.previous_score < 0.30
+"""
+
+
 def patient_request_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct clinician request resolved to the patient's encounter
     count and latest encounter."""

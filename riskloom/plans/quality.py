@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import quality
+from riskloom.operators import drift, outcomes, quality
 from riskloom.plans.common import encounters, start_dt_sql, trim_sql
+from riskloom.plans.drops import current_records
 from riskloom.session import job_dir
 from riskloom.sources import manifests
 from riskloom.sources.tables import STANDARD_FEATURES, read_table
@@ -60,6 +61,41 @@ GROUP BY {_ALL}
 """
 
 
+def audit_recorded_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded 30-day readmissions, on which rates and models rest,
+    against each patient's later encounters; redelivered rows count once."""
+    return outcomes.returns_after_stay(quality.dedupe(encounters(spark, root)))
+
+
+AUDIT_RECORDED_READMISSIONS_SQL = f"""
+SET TimeZone='UTC';
+WITH visits AS (
+  SELECT min(row_id) AS row_id, {trim_sql('PATIENT')} AS person, {start_dt_sql()} AS began, LOS, READMISSION_30
+  FROM hospital_encounters GROUP BY {_ALL}
+),
+known AS (SELECT * FROM visits WHERE person NOT IN ('', 'nan', 'None') AND began IS NOT NULL),
+stays AS (
+  SELECT *, began + to_seconds(round(LOS * 86400)::BIGINT) AS until FROM known WHERE isfinite(LOS) AND LOS >= 0
+),
+found AS (
+  SELECT s.row_id, s.person AS patient, s.READMISSION_30 AS recorded, arg_min(n.row_id, (n.began, n.row_id)) AS next_row_id,
+         epoch_us(min(n.began)) - epoch_us(any_value(s.until)) AS wait
+  FROM stays s LEFT JOIN known n ON n.person = s.person AND n.began > s.until AND n.began <= s.until + INTERVAL 30 DAY
+  GROUP BY ALL
+)
+SELECT row_id, patient, (next_row_id IS NOT NULL)::INT AS returned, next_row_id, wait / 86400e6 AS days_to_return,
+       recorded, (next_row_id IS NOT NULL)::INT = recorded AS agrees
+FROM found
+"""
+
+
+def input_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the newly landed records differ from the active extract in each
+    model input, to read before the model is trusted on them."""
+    found = drift.input_drift(encounters(spark, root), current_records(spark, root)[0], STANDARD_FEATURES)
+    return found.withColumnsRenamed({"one_missing": "extract_missing", "other_missing": "landed_missing"})
+
+
 def resolve_feature_list(spark: SparkSession, root: str) -> DataFrame:
     """Every feature manifest read into its ordered list of input names,
     with whether the extract has each one."""

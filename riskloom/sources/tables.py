@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Typed columns of an encounter record (everything but the file position),
@@ -65,3 +66,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder (``<root>/<name>.parquet``)."""
     return spark.read.parquet(table_path(root, name))
+
+
+def files_version(table: DataFrame) -> int:
+    """A number that changes when a file behind the table does."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "file_modification_time"))).first()[0] or 0

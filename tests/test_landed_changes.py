@@ -86,7 +86,7 @@ def test_model_inputs_are_raw_columns(spark):
     from riskloom.operators import learning
     rows = [(i, float(i % 7), "ab"[i % 2], i % 2) for i in range(60)]
     table = spark.createDataFrame(rows, "row_id long, AGE double, GENDER string, READMISSION_30 int")
-    data = learning._prepare(table, ["AGE", "GENDER"])
+    data = learning.prepare(table, ["AGE", "GENDER"])
     for pipeline in (learning.logistic_pipeline(data, ["AGE", "GENDER"]), learning.tree_pipeline(data, ["AGE", "GENDER"], max_iter=1)[0]):
         assert pipeline_input_columns(pipeline.fit(data)) == ["AGE", "GENDER"]
     assert 5 <= learning.bounded_sample(spark.range(5000).toDF("row_id"), 50).count() <= 150

@@ -89,18 +89,15 @@ def test_scenario_report_flags_unknown_text(spark):
     assert got == {1: (1, ["AGE"], ["GENDER", "CITY"]), 2: (0, [], [])}
 
 
-def test_fast_and_scan_quantiles_agree(spark):
-    from riskloom.operators.stats import exact_quantiles_scan
+def test_quantiles_from_narrow_brackets_are_exact(spark):
     rng = np.random.default_rng(11)
     pdf = pd.DataFrame({"a": rng.integers(0, 7, 5000).astype(float),
                         "b": rng.lognormal(3, 2, 5000).round(2)})
     df = spark.createDataFrame(pdf)
     probs = (0.1, 0.25, 0.5, 0.75, 0.9)
-    fast = {r.feature: tuple(r[f"q{i}"] for i in range(5)) for r in exact_quantiles(df, ["a", "b"], probs).collect()}
-    scan = {r.feature: tuple(r[f"q{i}"] for i in range(5)) for r in exact_quantiles_scan(df, ["a", "b"], probs).collect()}
-    assert fast.keys() == scan.keys()
-    for k in fast:
-        assert np.allclose(fast[k], scan[k])
-        assert np.allclose(fast[k], np.quantile(pdf[k], probs))
-    tiny = exact_quantiles(df, ["a"], (0.5,), accuracy=10, max_bracket=1)
-    assert tiny.first().q0 == np.median(pdf["a"])
+    for accuracy in (50, 1000, 10_000):
+        got = {r.feature: tuple(r[f"q{i}"] for i in range(5))
+               for r in exact_quantiles(df.repartition(4), ["a", "b"], probs, accuracy).collect()}
+        assert got.keys() == {"a", "b"}
+        for k in got:
+            assert np.allclose(got[k], np.quantile(pdf[k], probs))
