@@ -1,12 +1,10 @@
-"""Remove passages that repeat across documents, in chunks of lines.
+"""Remove passages that repeat across documents, line by line.
 
 Texts are broken into short lines, at line feeds and after punctuation, so
-that a passage set into the middle of a paragraph has lines of its own.  A
-rolling hash over the hashes of neighbouring lines chooses where chunks end:
-the same passage is cut at the same places wherever it stands.  Hashes find
-the documents with long repeated passages; only these documents' chunks are
-compared byte by byte, and all but the first copy of a passage go.  Should
-different chunks ever share a hash, all of them stay.
+that a passage set into the middle of a paragraph has lines of its own.  From
+every line on, the fewest lines with enough words are hashed.  Equal hashes
+pair a passage with its first copy; both are then compared, extended line by
+line as far as they are the same, and all but the first copy go.
 """
 
 from __future__ import annotations
@@ -16,42 +14,89 @@ from pyspark.sql import functions as F
 
 from riskloom.session import job_dir
 
-LINE_END = r"(?<=[.,;:!?\n])"
-# Stands between chunks while a text is cut.  Unicode reserves this code point
-# for such internal use; it is lost from texts that lose a passage.
-CUT = "﷐"
+# Before a word that follows punctuation or a line feed: each line has a word.
+LINE_START = r"(?<=\s)(?=\S)(?<=[.,;:!?\n]\s{0,8})"
 
 
 def chunks_of(text: Column) -> Column:
-    """``text`` cut into runs of lines; put together, they give the text.
+    """``text`` cut into lines; put together, they give the text."""
+    return F.split(text, LINE_START)
 
-    The hash of two neighbouring lines' hashes decides whether a chunk ends
-    between them; half of all line ends are such ends.
-    """
-    lines = F.transform(F.split(text, LINE_END), lambda line: F.struct(line.alias("line"), F.xxhash64(line).alias("hash")))
-    # Both arguments read the same lines; naming them once keeps the cost at one pass.
-    marked = F.transform(F.array(lines), lambda own: F.zip_with(
-        own, F.slice(own, 2, F.greatest(F.size(own), F.lit(1))),
-        lambda a, b: F.when(F.xxhash64(a["hash"], b["hash"]) % 2 == 0, F.concat(a["line"], F.lit(CUT))).otherwise(a["line"])))
-    return F.split(F.array_join(marked[0], ""), CUT)
+
+def ended(lines: Column) -> Column:
+    """``lines`` without blanks at their end: the last line of a text may have none."""
+    return F.rtrim(lines, F.lit(" \t\n\v\f\r"))
 
 
-def words_in(text: Column) -> Column:
-    """Number of words, counted by the single blanks between them."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+def opening(min_words: int) -> str:
+    """Pattern of the fewest lines with ``min_words`` words."""
+    return rf"\s*+(?:\S++\s*+){{{min_words}}}(?s:.*?)(?:\z|{LINE_START})"
 
 
-def long_runs(chunks: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id`` and the ``runs`` of neighbouring chunks with many words.
+def openings(text: Column, min_words: int) -> Column:
+    """For each line, the fewest lines from it on with ``min_words`` words.
+
+    The last lines, with fewer words up to the end of the text, have none.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"(?:\A|{LINE_START})(?=({opening(min_words)}))"), F.lit(1))
 
-    ``chunks`` has one row per repeated chunk: ``doc_id``, ``place`` and
-    ``words``.  A run is the first and the last place of an unbroken series.
+
+def repeated_runs(openings: DataFrame) -> DataFrame:
+    """Runs of lines that begin like lines at an earlier place.
+
+    ``openings`` has ``doc_id``, ``place`` and ``hash``.  A run has ``size``
+    lines from ``start`` on; the first copy begins at ``first_start`` of the
+    document ``first_id``.
+    """
+    at = F.struct("doc_id", "place")
+    first = openings.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")).filter("copies > 1")
+    later = openings.join(first.select("hash", "first"), "hash").filter(at != F.col("first")).select(
+        "doc_id", "place", F.col("first.doc_id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+    series = F.col("place") - F.row_number().over(Window.partitionBy("doc_id", "first_id", "shift").orderBy("place"))
+    return (later.withColumn("series", series).groupBy("doc_id", "first_id", "shift", "series")
+            .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + 1).alias("size"))
+            .select("doc_id", "start", "size", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))
+
+
+def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and the ``ranges`` of lines, from the first to the last, that
+    equal their first copy.
+
+    The lines of a run are compared by SHA-256, those after it one by one.
+    Fewer than ``min_words`` words can follow: with more, the run would go on.
     """
-    series = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    return (chunks.withColumn("series", series).groupBy("doc_id", "series")
-            .agg(F.sum("words").alias("words"), F.min("place").alias("from"), F.max("place").alias("to"))
-            .filter(F.col("words") >= min_words)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("runs")))
+    parts = runs.select("doc_id", "start", "size").union(runs.select("first_id", "first_start", "size")).distinct()
+    wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
+
+    def lines_in(pattern: str, start: Column) -> Column:
+        """Number of lines that a match of ``pattern`` at line ``start`` touches."""
+        return F.size(chunks_of(F.regexp_extract(F.array_join(F.slice("lines", start + 1, min_words + 1), ""), pattern, 0)))
+
+    start, size = F.col("part.start"), F.col("part.size")
+    read = (texts.join(wanted, "doc_id").select("doc_id", "parts", chunks_of(F.col("text")).alias("lines"))
+            .select("doc_id", "lines", F.explode("parts").alias("part"))
+            .select("doc_id", "part.start", "part.size",
+                    F.unhex(F.sha2(ended(F.array_join(F.slice("lines", start + 1, size), "")), 256)).alias("print"),
+                    F.slice("lines", start + size + 1, lines_in(rf"\A(?:\S++\s*+){{0,{min_words - 1}}}", start + size)).alias("next"),
+                    lines_in(rf"\A{opening(min_words)}", start).alias("width")))
+    # Both sides read the same columns, so that texts are cut once.
+    pairs = (runs.alias("run")
+             .join(read.alias("own"), [F.col(f"run.{c}") == F.col(f"own.{c}") for c in ("doc_id", "start", "size")])
+             .join(read.alias("first"), [F.col("run.first_id") == F.col("first.doc_id"), F.col("run.first_start") == F.col("first.start"),
+                                         F.col("run.size") == F.col("first.size")]))
+    # Within a document, the first copy ends before the next one begins.
+    apart = (F.col("run.doc_id") != F.col("run.first_id")) | (F.col("run.start") - F.col("run.first_start") >= F.col("first.width"))
+    equal = (F.col("own.print") == F.col("first.print")) & (F.col("own.width") == F.col("first.width"))
+    differs = F.array_position(F.zip_with("own.next", "first.next", lambda a, b: ended(a).eqNullSafe(ended(b))), False)
+    more = F.when(differs > 0, differs - 1).otherwise(F.size("own.next"))
+    found = pairs.filter(apart & equal).select("run.doc_id", "run.start", (F.col("run.start") + F.col("run.size") - 1 + more).alias("end"))
+    # Ranges that touch or overlap become one.
+    before = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
+            .withColumn("range", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "removed") -> DataFrame:
@@ -59,40 +104,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
 
     Needs ``doc_id`` and ``text``; other columns are kept, and the number of
     characters taken out is added under the name ``removed``.  A passage is a
-    run of repeated chunks with ``min_words`` words or more; its copy with the
+    run of whole lines with ``min_words`` words or more; its copy with the
     smallest ``doc_id`` stays.  All rows are kept, and a text may become
     empty.  Null and empty texts and rows with a null ``doc_id`` stay as they
     are; rows with equal ``doc_id`` count as one document.
     """
     known = docs.filter("doc_id is not null")
     texts = known.select("doc_id", "text")
-    table = job_dir(docs.sparkSession, "line_hashes")
-    (texts.select("doc_id", F.posexplode(F.transform(chunks_of(F.col("text")), lambda c: F.struct(
-                  F.xxhash64(c).alias("hash"), words_in(c).alias("words")))).alias("place", "chunk"))
-              .select("doc_id", "place", "chunk.hash", "chunk.words").write.parquet(table))
-    hashes = docs.sparkSession.read.parquet(table)
-    repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash")
-    suspects = long_runs(hashes.join(repeated, "hash"), min_words)
-
-    run_chunks = F.slice("chunks", F.col("run.from") + 1, F.col("run.to") - F.col("run.from") + 1)
-    compared = (texts.join(suspects, "doc_id").select("doc_id", "runs", chunks_of(F.col("text")).alias("chunks"))
-                .select("doc_id", "chunks", F.explode("runs").alias("run"))
-                .select("doc_id", "run.from", F.posexplode(run_chunks).alias("step", "chunk"))
-                .select("doc_id", (F.col("from") + F.col("step")).alias("place"), "chunk", F.xxhash64("chunk").alias("hash"),
-                        words_in(F.col("chunk")).alias("words")))
-    # Copies are equal byte for byte if the least and the greatest text of a
-    # hash are the same.  Each task sends one text per hash for that.
-    first = (compared.groupBy("hash").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"),
-                                          F.min(F.struct("doc_id", "place")).alias("first"))
-             .filter("least = greatest").select("hash", "first"))
-    copies = compared.drop("chunk").join(first, "hash").filter(F.struct("doc_id", "place") != F.col("first"))
-    gone = long_runs(copies, min_words).select(F.col("doc_id").alias("_gone_id"), F.col("runs").alias("_gone_runs"))
+    spark, table = docs.sparkSession, job_dir(docs.sparkSession, "line_hashes")
+    hashes = F.transform(openings(F.col("text"), min_words), lambda lines: F.xxhash64(ended(lines)))
+    texts.select("doc_id", F.posexplode(hashes).alias("place", "hash")).write.parquet(f"{table}/openings")
+    repeated_runs(spark.read.parquet(f"{table}/openings")).write.parquet(f"{table}/runs")
+    gone = equal_ranges(texts, spark.read.parquet(f"{table}/runs"), min_words).select(
+        F.col("doc_id").alias("_gone_id"), F.col("ranges").alias("_gone"))
 
     # The same rows by the same key as above, so that texts are moved once.
     found = known.join(gone, known["doc_id"] == gone["_gone_id"], "left")
-    repeats = F.col("_gone_runs").isNotNull()
+    repeats = F.col("_gone").isNotNull()
     kept = F.filter(chunks_of(F.when(repeats, F.col("text"))),
-                    lambda c, i: ~F.exists("_gone_runs", lambda r: i.between(r["from"], r["to"])))
+                    lambda line, i: ~F.exists("_gone", lambda r: i.between(r["start"], r["end"])))
     cut = found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(F.col("text"))).select(
         *[F.col("_kept_text").alias("text") if c == "text" else c for c in docs.columns],
         F.when(repeats, F.length("text") - F.length("_kept_text")).otherwise(0).alias(removed))

@@ -50,6 +50,34 @@ def test_chunks_give_back_the_text(spark):
     assert docs.filter(F.array_join(line_chunks.chunks_of(F.col("text")), "") != F.col("text")).count() == 0
 
 
+def test_passages_of_51_to_100_words_go_from_later_copies(spark):
+    rng = random.Random(7)
+
+    def sentences(words):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) + (rng.choice(",.") if i % 7 == 6 else "") for i in range(words))
+
+    passages = {size: sentences(size) for size in range(51, 101)}
+    own = {(size, copy): (sentences(40), sentences(40)) for size in passages for copy in range(3)}
+    texts = {size * 10 + copy: f"{a} {passages[size]} {b}" for (size, copy), (a, b) in own.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_passages(docs, 16).collect()}
+    for (size, copy), (a, b) in own.items():
+        text = got[size * 10 + copy]
+        if copy == 0:
+            assert text == texts[size * 10]
+        else:  # at most the lines shared with the text around stay
+            assert text.startswith(a) and text.endswith(b)
+            assert len(text.split()) - 80 <= 14
+
+
+def test_first_copy_within_a_document_stays_whole(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 40) + ".\n"
+    docs = spark.createDataFrame([(1, passage * 3), (2, "ha, " * 100), (3, "Own words. " + passage.strip())], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_passages(docs, 16).collect()}
+    assert got == {1: passage, 2: "ha, " * 16, 3: "Own words. "}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_chunks.remove_repeated_passages(docs, 16).count() == 0
