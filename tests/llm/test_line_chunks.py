@@ -78,6 +78,14 @@ def test_first_copy_within_a_document_stays_whole(spark):
     assert got == {1: passage, 2: "ha, " * 16, 3: "Own words. "}
 
 
+def test_words_may_stand_on_lines_or_between_tabs(spark):
+    names = [f"name{i}" for i in range(200)]
+    listed, table = "\n".join(names), "\n".join("\t".join(names[i:i + 5]) for i in range(0, 200, 5))
+    docs = spark.createDataFrame([(1, listed), (2, listed), (3, table), (4, table)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_passages(docs, 16).collect()}
+    assert got == {1: listed, 2: "", 3: table, 4: ""}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_chunks.remove_repeated_passages(docs, 16).count() == 0
