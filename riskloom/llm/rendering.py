@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+FOREIGN = {"svg", "math"}  # elements that a slash in their start tag closes
 # Blocks that stand between blank lines, and blocks that only start a new line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "article",
           "section", "hr", "fieldset"}
@@ -78,7 +80,14 @@ class TreeBuilder(HTMLParser):
             if tag in boundaries:
                 return
 
+    def end_head(self) -> None:
+        """End an open head before content that can't stand in it."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             self.close_to(*ENDS[tag])
         elif tag in ENDS_PARAGRAPH:
@@ -89,12 +98,16 @@ class TreeBuilder(HTMLParser):
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash of its own elements
+        if tag in FOREIGN and not self.open[-1].children:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self.close_to({tag}, SCOPES if tag not in SCOPES else {"table"})
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         self.open[-1].children.append(data)
 
 

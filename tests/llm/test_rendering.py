@@ -18,6 +18,8 @@ from riskloom.llm.rendering import render, rendered_text
     ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td colspan=2>w<td>z</table>", "a  b\n   c\nw     z"),
     ("<table><tr><td>a<br>b<td>c</table>", "a  c\nb"), ("<pre>\n a  b\n  c</pre>", " a  b\n  c"),
     ("<b>bo</b>ld <i>it", "bold it"), ("</p></table>x</li>", "x"), ("a<unknown>b</unknown>c", "abc"),
+    ("<html><head><title>no</title><p>Text", "Text"), ("<head><meta charset=utf-8>\n<style>p{}</style>\nText<p>more", "Text\n\nmore"),
+    ("<p>a<svg width=1 />b<svg><text>no</text><svg/>no</svg>c", "abc"), ("<p>a<math hidden/>b", "ab"),
 ])
 def test_layout(html, text):
     assert render(html) == text
