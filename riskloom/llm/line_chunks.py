@@ -52,7 +52,7 @@ def repeated_runs(openings: DataFrame) -> DataFrame:
     first = openings.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")).filter("copies > 1")
     later = openings.join(first.select("hash", "first"), "hash").filter(at != F.col("first")).select(
         "doc_id", "place", F.col("first.doc_id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
-    series = F.col("place") - F.row_number().over(Window.partitionBy("doc_id", "first_id", "shift").orderBy("place"))
+    series = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "first_id", "shift").orderBy("place"))
     return (later.withColumn("series", series).groupBy("doc_id", "first_id", "shift", "series")
             .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + 1).alias("size"))
             .select("doc_id", "start", "size", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))

@@ -86,6 +86,14 @@ def test_words_may_stand_on_lines_or_between_tabs(spark):
     assert got == {1: listed, 2: "", 3: table, 4: ""}
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    rng = random.Random(9)
+    passage = "".join(f"{prose(rng, 3)}.\n" for _ in range(30))
+    docs = spark.createDataFrame([(1, passage)] * 2 + [(2, "Own words. " + passage)] * 3, "doc_id long, text string")
+    got = [(r["doc_id"], r["text"]) for r in line_chunks.remove_repeated_passages(docs, 16).collect()]
+    assert sorted(got) == [(1, passage)] * 2 + [(2, "Own words. ")] * 3
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_chunks.remove_repeated_passages(docs, 16).count() == 0
