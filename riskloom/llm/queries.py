@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import line_chunks, maxscore, mixing, packing, rendering, sharding, simhash, toxicity
+from riskloom.llm import line_chunks, maxscore, mixing, packing, rendering, resampling, sharding, simhash, toxicity
 from riskloom.sources.tables import read_table
 
 BLANK = r"\x20\x09-\x0D"  # what separates words
@@ -88,3 +88,10 @@ def rendered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every page, with its layout."""
     return read_table(spark, data_dir, "pages").select(
         "page_id", "url", rendering.rendered_text(F.col("html")).alias("text"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the
+    tenth of the documents with 20 words or more that is drawn by it."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
+                               percent=10, min_words=20, seed=2024)
