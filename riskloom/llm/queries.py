@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import line_chunks, maxscore, mixing, packing, rendering, resampling, sharding, simhash, toxicity
+from riskloom.llm import line_chunks, maxscore, mixing, packing, personal_data, rendering, resampling, sharding, simhash, toxicity
 from riskloom.sources.tables import read_table
 
 BLANK = r"\x20\x09-\x0D"  # what separates words
@@ -95,3 +95,13 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tenth of the documents with 20 words or more that is drawn by it."""
     return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"),
                                percent=10, min_words=20, seed=2024)
+
+
+def found_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal identifiers of every document: numbers of those with a fixed
+    form, and the spans of all."""
+    found = personal_data.find_identifiers(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written_spans(F.col("fixed")), 256).alias("base_sha256"),
+                        personal_data.written_spans(F.col("all_spans")).alias("spans"))
