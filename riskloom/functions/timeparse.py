@@ -38,6 +38,23 @@ def parse_start(col: Column | str = "START", formats: list[str] | None = None) -
     return parsed
 
 
+SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+
+
+def slash_date(col: Column | str, month_first: bool) -> Column:
+    """A date like ``3/14/2020`` read month first or day first; null if it is
+    no valid date that way, or text of another shape."""
+    c = F.col(col) if isinstance(col, str) else col
+    month, day = (1, 2) if month_first else (2, 1)
+    parts = [F.regexp_extract(c, SLASH_DATE, 3), *(F.lpad(F.regexp_extract(c, SLASH_DATE, n), 2, "0") for n in (month, day))]
+    return F.when(c.rlike(SLASH_DATE), F.concat_ws("-", *parts).try_cast("date"))
+
+
+def utc_midnight(date: Column) -> Column:
+    """The first moment of a date in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * 86400)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

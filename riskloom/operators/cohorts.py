@@ -163,3 +163,22 @@ def score_by_month(df: DataFrame, threshold: float = HIGH_RISK_THRESHOLD) -> Dat
                  F.avg(is_high_risk("Risk_Score", threshold).cast("double")).alias("high_risk_share"),
                  F.avg(nan_to_null(OUTCOME)).alias("readmission_rate"))
             .orderBy("month"))
+
+
+def risk_adjusted_rates(df: DataFrame, by: str, outcome: str = "READMISSION_30", score: str = "Risk_Score") -> DataFrame:
+    """Observed against expected outcomes per value of ``by``.
+
+    Scores are scaled so that all groups together expect what was observed.
+    ``z`` tells a small group's chance from a real excess.  Rows without an
+    outcome or a score take no part; ``ratio`` and ``z`` are null where nothing
+    is expected."""
+    known = df.select(by, nan_to_null(outcome).alias("y"), nan_to_null(score).alias("s")).dropna(subset=["y", "s"])
+    groups = known.groupBy(by).agg(F.count(F.lit(1)).alias("encounters"), F.sum("y").alias("observed"), F.sum("s").alias("risk"))
+    # One row of totals, so the cross join only adds columns.
+    total = groups.agg((F.sum("observed") / F.nullif(F.sum("risk"), F.lit(0.0))).alias("scale"))
+    expected = F.col("risk") * F.coalesce("scale", F.lit(0.0))
+    excess = F.col("observed") - F.col("expected")
+    return (groups.crossJoin(F.broadcast(total)).withColumn("expected", expected)
+            .select(by, "encounters", F.col("observed").cast("long").alias("readmitted"), "expected",
+                    F.when(F.col("expected") > 0, F.col("observed") / F.col("expected")).alias("ratio"),
+                    F.when(F.col("expected") > 0, excess / F.sqrt("expected")).alias("z")))

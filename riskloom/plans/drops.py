@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from riskloom.functions.numeric import clean_outcome, nan_to_null
 from riskloom.functions.text import real_id, strip_ws
 from riskloom.functions.timeparse import parse_start
+from riskloom.operators import cohorts
 from riskloom.operators.scoring import is_high_risk, risk_label
 from riskloom.operators.upsert import deliveries_from_drops, deliveries_from_extract, latest_per_encounter
 from riskloom.plans.common import DEFAULT_MODEL, encounters, terms_scorer
@@ -172,6 +173,16 @@ def score_landed_records(spark: SparkSession, root: str, model_id: int = DEFAULT
             .select("drop_id", "record_no", "Risk_Score", "Risk_Label", "stored"))
 
 
+def risk_adjusted_readmissions_by_site(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Readmissions of every site beyond what its patients' risk explains.
+
+    All landed records are scored by one model, whatever their files say."""
+    records, _out = current_records(spark, root)
+    scored = records.withColumn("Risk_Score", terms_scorer(spark, root, model_id).score_expr(records.columns))
+    sites = read_drops(spark, root).select("drop_id", dr.site_of("folder").alias("site"))
+    return cohorts.risk_adjusted_rates(scored.join(sites, "drop_id"), "site")
+
+
 def upsert_scored_encounters(spark: SparkSession, root: str,
                              model_id: int = DEFAULT_MODEL) -> DataFrame:
     """One current scored row per encounter key: the extract's rows, then

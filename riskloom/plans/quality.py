@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import drift, outcomes, quality
 from riskloom.plans.common import encounters, start_dt_sql, trim_sql
-from riskloom.plans.drops import current_records
+from riskloom.plans.drops import current_records, read_drops
 from riskloom.session import job_dir
 from riskloom.sources import manifests
+from riskloom.sources.drops import site_of
 from riskloom.sources.tables import STANDARD_FEATURES, read_table
 
 
@@ -89,6 +90,64 @@ FROM found
 """
 
 
+def merge_encounters_into_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous hospital stays: overlapping encounters of a patient as one,
+    so that transfers count neither as readmissions nor as double bed days."""
+    return outcomes.merged_stays(quality.dedupe(encounters(spark, root)))
+
+
+MERGE_ENCOUNTERS_INTO_STAYS_SQL = f"""
+SET TimeZone='UTC';
+WITH visits AS (
+  SELECT {trim_sql('PATIENT')} AS patient, {start_dt_sql()} AS began, LOS
+  FROM hospital_encounters GROUP BY {_ALL}
+),
+spans AS (
+  SELECT patient, began, began + to_seconds(round(LOS * 86400)::BIGINT) AS until FROM visits
+  WHERE patient NOT IN ('', 'nan', 'None') AND began IS NOT NULL AND isfinite(LOS) AND LOS >= 0
+),
+reached AS (
+  SELECT *, max(until) OVER (PARTITION BY patient ORDER BY began, until ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM spans
+),
+numbered AS (
+  SELECT *, sum((before IS NULL OR began > before)::INT)
+            OVER (PARTITION BY patient ORDER BY began, until ROWS UNBOUNDED PRECEDING) AS stay
+  FROM reached
+),
+stays AS (
+  SELECT patient, min(began) AS stay_start, max(until) AS stay_end, count(*) AS encounters FROM numbered GROUP BY patient, stay
+),
+followed AS (
+  SELECT *, (epoch_us(lead(stay_start) OVER (PARTITION BY patient ORDER BY stay_start)) - epoch_us(stay_end)) / 86400e6 AS days_to_next
+  FROM stays
+)
+SELECT patient, stay_start, stay_end, encounters, (epoch_us(stay_end) - epoch_us(stay_start)) / 86400e6 AS days,
+       days_to_next, coalesce(days_to_next <= 30, false)::INT AS readmitted
+FROM followed
+"""
+
+
+def recover_start_times(spark: SparkSession, root: str) -> DataFrame:
+    """Start times of all deliveries, slash dates included, read by the date
+    order that each sender uses.
+
+    Senders are the extract and the sites of the landing folders.  Those with
+    ambiguous dates whose order stays unclear are written to a fresh folder."""
+    extract = encounters(spark, root).select(
+        F.struct(F.lit("extract").alias("source"), F.lit("").alias("site")).alias("sender"),
+        F.col("row_id").alias("source_id"), F.lit(0).alias("record_no"), "START")
+    sites = read_drops(spark, root).select("drop_id", site_of("folder").alias("site"))
+    landed = current_records(spark, root)[0].join(sites, "drop_id").select(
+        F.struct(F.lit("drop").alias("source"), "site").alias("sender"), F.col("drop_id").alias("source_id"), "record_no", "START")
+    deliveries = extract.unionByName(landed)
+    folder = job_dir(spark, "date_orders")
+    quality.sender_date_orders(deliveries).write.parquet(os.path.join(folder, "senders"))
+    orders = spark.read.parquet(os.path.join(folder, "senders"))
+    orders.filter("date_order is null and unclear > 0").write.parquet(os.path.join(folder, "unclear"))
+    return quality.recover_starts(deliveries, orders).select("sender.source", "source_id", "record_no", "START_DT", "date_order")
+
+
 def input_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """How far the newly landed records differ from the active extract in each
     model input, to read before the model is trusted on them."""

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import cohorts
-from riskloom.operators.scoring import ensure_risk, is_high_risk, score
+from riskloom.operators.scoring import TermsScorer, ensure_risk, is_high_risk, score
 from riskloom.plans.common import DEFAULT_MODEL, encounters, scored_sql, start_dt_sql, terms_scorer
 from riskloom.session import job_dir
-from riskloom.sources.csv_files import read_first_available
-from riskloom.sources.tables import read_table
+from riskloom.sources.csv_files import read_encounters, read_first_available
+from riskloom.sources.tables import ENCOUNTER_SCHEMA, read_table
 
 
 def scored_encounters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -41,6 +41,16 @@ FROM scored
 """
 
 
+def score_csv_extract(spark: SparkSession, csv_path, model: DataFrame, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Load the active extract from CSV files, whatever the column order of
+    each, score it and write the scored table to the shared folder.
+
+    ``model`` is a terms table.  Scores in the files are ignored."""
+    extract = read_encounters(spark, csv_path, ENCOUNTER_SCHEMA, multiline=True)
+    path = write_scored_table(score(extract, TermsScorer.from_table(model, model_id)), job_dir(spark, "scored_csv_extract"))
+    return spark.read.parquet(path)
+
+
 def high_risk_worklist(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Every encounter scoring at or above 0.30, highest score first (ties
     by row_id); repeated deliveries each appear and nothing is capped."""

@@ -49,6 +49,11 @@ _TOKENS_SCHEMA = T.StructType([
 ])
 
 
+def site_of(folder) -> "F.Column":
+    """The site that a landing folder belongs to: its path up to the last '/'."""
+    return F.regexp_replace(folder, r"(?s)/[^/]*\z", "")
+
+
 def candidate_rank(file_name) -> "F.Column":
     """1-based precedence of a candidate name; null for other names."""
     expr = None
