@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import clean_outcome
 from riskloom.operators.evaluation import roc_auc
 from riskloom.operators.ordered import ordered_scan
-from riskloom.operators.scoring import TermsScorer
+from riskloom.operators.scoring import TermsScorer, pipeline_stages
+from riskloom.operators.trees import encoded_inputs
 
 # Location inputs hidden from importance reports (matched anywhere in the
 # name, ignoring case -- so ETHNICITY, which contains "city", goes too).
@@ -94,9 +95,8 @@ def native_importance(model, names: list[str] | None = None) -> DataFrame | None
     """A tree model's own importances, one row per encoded input, named
     from the assembled vector's metadata; ``None`` for a model without
     importances.  Inputs without a name are called f0, f1, ... by position."""
-    from pyspark.ml import PipelineModel
     from pyspark.sql import SparkSession
-    stages = model.stages if isinstance(model, PipelineModel) else [model]
+    stages = list(pipeline_stages(model))
     clf = next((s for s in reversed(stages) if hasattr(s, "featureImportances")), None)
     if clf is None:
         return None
@@ -106,3 +106,12 @@ def native_importance(model, names: list[str] | None = None) -> DataFrame | None
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)],
                                  "Feature string, Importance double")
+
+
+def own_importance(scorer) -> DataFrame | None:
+    """The importances of a scorer's fitted trees by table column; None for any
+    other model."""
+    model = getattr(scorer, "model", None)
+    if native_importance(model) is None:
+        return None
+    return native_importance(model, [i.column for i in encoded_inputs(model)])

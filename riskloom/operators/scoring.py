@@ -14,6 +14,8 @@ A *scorer* is any object with ``transform(df) -> df`` that adds a
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from dataclasses import dataclass
 from typing import Iterator, Tuple
@@ -183,32 +185,66 @@ class PipelineScorer:
         return out.drop(*drop)
 
 
+def saved_class(path: str) -> str | None:
+    """The class of the model saved at ``path``, without its package; None if none is."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import SparkSession
+    try:
+        saved = SparkSession.getActiveSession().read.text(os.path.join(path, "metadata"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return json.loads(saved.first()[0])["class"].rsplit(".", 1)[-1]
+
+
 def _load_classifier(path: str):
-    from pyspark.ml.classification import (
-        GBTClassificationModel, LogisticRegressionModel,
-        RandomForestClassificationModel, DecisionTreeClassificationModel)
-    for cls in (GBTClassificationModel, LogisticRegressionModel,
-                RandomForestClassificationModel, DecisionTreeClassificationModel):
-        try:
-            return cls.load(path)
-        except Exception:
-            continue
-    raise ValueError(f"no supported classifier saved at {path}")
-
-
-def _stages(model):
+    from pyspark.ml import classification
+    name = saved_class(path)
+    if not hasattr(classification, name or ""):
+        raise ValueError(f"no classifier saved at {path}")
+    return getattr(classification, name).load(path)
+
+
+def pipeline_stages(model):
+    """The stages of a fitted pipeline, those of pipelines within it included."""
     from pyspark.ml import PipelineModel
     if isinstance(model, PipelineModel):
         for s in model.stages:
-            yield from _stages(s)
+            yield from pipeline_stages(s)
     else:
         yield model
 
 
+INPUTS = "model_inputs"  # column in which a pipeline's first stage lists its inputs
+
+
+def name_inputs(features: list[str]):
+    """A first stage that keeps the order in which a model is given its features.
+
+    Later stages take numbers and texts apart, and only fitted stages are saved."""
+    from pyspark.ml.feature import SQLTransformer
+    names = ", ".join("'" + f.replace("\\", "\\\\").replace("'", "\\'") + "'" for f in features)
+    return SQLTransformer(statement=f"SELECT *, array({names}) AS `{INPUTS}` FROM __THIS__")
+
+
 def pipeline_input_columns(model) -> list[str]:
-    """Columns a fitted pipeline reads that no earlier stage produces."""
+    """Columns that a fitted pipeline reads and no stage of it produces.
+
+    They come in the order that the pipeline itself names, if it does, else in
+    that of the stages that read them."""
+    read = _columns_read(model)
+    first = next(pipeline_stages(model))
+    if not (first.hasParam("statement") and f"AS `{INPUTS}`" in first.getStatement()):
+        return read
+    from pyspark.sql import SparkSession
+    named = first.transform(SparkSession.getActiveSession().range(1)).first()[INPUTS]
+    return [c for c in named if c in read]
+
+
+def _columns_read(model) -> list[str]:
     produced, inputs = set(), []
-    for stage in _stages(model):
+    for stage in pipeline_stages(model):
         ins, outs = [], []
         for p in ("inputCol", "inputCols", "featuresCol"):
             if stage.hasParam(p) and stage.isDefined(stage.getParam(p)):

@@ -15,7 +15,8 @@ from riskloom.functions.text import real_id, strip_ws
 from riskloom.functions.timeparse import parse_start
 from riskloom.operators import cohorts
 from riskloom.operators.scoring import is_high_risk, risk_label
-from riskloom.operators.upsert import deliveries_from_drops, deliveries_from_extract, latest_per_encounter
+from riskloom.operators.upsert import (
+    deliveries_from_drops, deliveries_from_extract, latest_per_encounter, publish_changes, read_published)
 from riskloom.plans.common import DEFAULT_MODEL, encounters, terms_scorer
 from riskloom.session import job_dir
 from riskloom.sources import drops as dr
@@ -186,18 +187,19 @@ def risk_adjusted_readmissions_by_site(spark: SparkSession, root: str, model_id:
 def upsert_scored_encounters(spark: SparkSession, root: str,
                              model_id: int = DEFAULT_MODEL) -> DataFrame:
     """One current scored row per encounter key: the extract's rows, then
-    the landed records, the latest delivery winning.  Each run publishes the
-    merged table as a new version in the shared folder, so a failed run leaves
-    the last one as it is; the same deliveries give the same table."""
+    the landed records, the latest delivery winning.  The table has a stable
+    place in the shared folder, and only partitions that changed are rewritten;
+    the same deliveries change nothing."""
     scorer = terms_scorer(spark, root, model_id)
     records, _q = parsed_active_records(read_drops(spark, root))
     drops = read_drops(spark, root).select("drop_id", "received_at")
     deliveries = deliveries_from_extract(encounters(spark, root), scorer).unionByName(
         deliveries_from_drops(records.join(drops, "drop_id"), scorer))
-    version = job_dir(spark, "upsert")
-    latest_per_encounter(deliveries).write.parquet(version)
-    return spark.read.parquet(version).select(
+    current = latest_per_encounter(deliveries).select(
         "ENCOUNTER", "source", "source_id", "record_no", "PATIENT", "Risk_Score", "Risk_Label")
+    table = os.path.join(job_dir(spark, "upsert", _stable_run_id(root)), f"model_{model_id}")
+    publish_changes(current, table, "ENCOUNTER")
+    return read_published(spark, table, "ENCOUNTER")
 
 
 def publish_landed_dashboards(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,

@@ -129,16 +129,16 @@ def permutation_importance(spark: SparkSession, root: str, model_id: int = DEFAU
     return importance.rank_report(imp, 20)
 
 
-def feature_importance_report(spark: SparkSession, root: str,
-                              model_id: int = DEFAULT_MODEL) -> DataFrame:
+def feature_importance_report(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL, scorer=None) -> DataFrame:
     """Features ranked by the model's own importances, or by permutation
-    importance when it has none (as for a terms model); location features
-    excluded, top 20.  ``method`` says which was used."""
-    scorer = terms_scorer(spark, root, model_id)
-    native = importance.native_importance(getattr(scorer, "model", None)) \
-        if hasattr(scorer, "model") else None
-    if native is not None:
-        return importance.rank_report(native.withColumn("Std", F.lit(None).cast("double")), 20) \
-            .withColumn("method", F.lit("model"))
-    imp = importance.permutation_importance(encounters(spark, root), scorer, STANDARD_FEATURES)
+    importance when it has none; location features excluded, top 20.
+
+    ``scorer`` defaults to the terms model, which has none.  ``method`` says
+    which way was used."""
+    scorer = scorer or terms_scorer(spark, root, model_id)
+    df = encounters(spark, root)
+    own = importance.own_importance(scorer)
+    if own is not None:
+        return importance.rank_report(own.withColumn("Std", F.lit(None).cast("double")), 20).withColumn("method", F.lit("model"))
+    imp = importance.permutation_importance(df, scorer, STANDARD_FEATURES)
     return importance.rank_report(imp, 20).withColumn("method", F.lit("permutation"))

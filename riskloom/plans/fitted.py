@@ -53,10 +53,11 @@ def infer_model_features(spark: SparkSession, root: str, manifest_id: int = 1) -
     own folder, in the order in which the model was given its features."""
     names = list(dict.fromkeys(manifests.feature_list(read_table(spark, root, "feature_manifests"), manifest_id)))
     data = learning.prepare(encounters(spark, root).filter(nan_to_null(learning.LABEL).isNotNull()), names)
-    model = learning.logistic_pipeline(data, names).fit(learning.bounded_sample(data, 2_000_000))
+    # The stages, and so the list, are the same for any rows.
+    model = learning.logistic_pipeline(data, names, max_iter=5).fit(learning.bounded_sample(data, 20_000))
     out = job_dir(spark, "model_inputs")
     saved = {"whole": learning.save_model(model, os.path.join(out, "whole"), names),
-             "separate": learning.save_separately(model, os.path.join(out, "separate"), names)}
+             "separate": learning.save_separately(model, os.path.join(out, "separate"))}
     rows = [(form, place, name) for form, path in saved.items()
             for place, name in enumerate(learning.load_scorer(path).input_columns, start=1)]
     return spark.createDataFrame(rows, "form string, position int, feature string")

@@ -1,11 +1,13 @@
-"""Runs of the streaming jobs over a data folder: the folder's table file
-is the stream source (later files landing in a folder become further
-micro-batches), the job runs until the available data is processed, and
-the job's result table is returned.  Outputs and checkpoints live under
-the session's shared folder."""
+"""Runs of the streaming jobs over a data folder: a table's files are the stream
+source, the job runs until the available data is processed, and its result
+table is returned.  Files that land later beside ``<table>.parquet``, named
+``<table>*.parquet``, are read by the next run.  With a ``run_id``, a run goes on
+where the last one of that name stopped; without one it starts afresh.  Outputs
+and checkpoints live under the session's shared folder."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,13 @@ from riskloom.streaming.tables import stream_source
 
 def _source(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     schema = schema or spark.read.parquet(table_path(root, name)).schema
-    return stream_source(spark, root, f"{name}.parquet", schema)
+    return stream_source(spark, root, f"{name}*.parquet", schema)
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = job_dir(spark, name)
+def _dirs(spark: SparkSession, name: str, root: str, run_id: str | None) -> tuple[str, str]:
+    """Folders of a run's output and checkpoint: those of an earlier run over
+    the data folder with the same ``run_id``, or fresh ones without it."""
+    base = job_dir(spark, name, run_id and hashlib.md5(f"{root.rstrip('/')} {run_id}".encode()).hexdigest())
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
@@ -35,72 +39,76 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def stream_score_encounters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_score_encounters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                            run_id: str | None = None) -> DataFrame:
     """Score encounters as they are delivered, appending to the scored table."""
-    out, ck = _dirs(spark, "stream_score")
+    out, ck = _dirs(spark, "stream_score", root, run_id)
     _run(jobs.start_scoring(_source(spark, root, "hospital_encounters"),
                             terms_scorer(spark, root, model_id), out, ck))
     return jobs.read_scoring(spark, out)
 
 
-def stream_cohort_kpis(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_cohort_kpis(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                       run_id: str | None = None) -> DataFrame:
     """Headline figures kept current while encounters stream in."""
-    out, ck = _dirs(spark, "stream_kpis")
+    out, ck = _dirs(spark, "stream_kpis", root, run_id)
     _run(jobs.start_cohort_kpis(_source(spark, root, "hospital_encounters"),
                                 terms_scorer(spark, root, model_id), out, ck))
     return jobs.read_cohort_kpis(spark, out)
 
 
-def stream_high_risk_alerts(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_high_risk_alerts(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                            run_id: str | None = None) -> DataFrame:
     """One alert per high-risk encounter, redeliveries ignored."""
-    out, ck = _dirs(spark, "stream_alerts")
+    out, ck = _dirs(spark, "stream_alerts", root, run_id)
     _run(jobs.start_high_risk_alerts(_source(spark, root, "hospital_encounters"),
                                      terms_scorer(spark, root, model_id), out, ck))
     return jobs.read_high_risk_alerts(spark, out)
 
 
-def stream_latest_encounter_state(spark: SparkSession, root: str,
-                                  model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_latest_encounter_state(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                                  run_id: str | None = None) -> DataFrame:
     """Each patient's latest encounter and current prediction, upserted as
     encounters stream in."""
-    out, ck = _dirs(spark, "stream_latest")
+    out, ck = _dirs(spark, "stream_latest", root, run_id)
     _run(jobs.start_latest_state(_source(spark, root, "hospital_encounters"),
                                  terms_scorer(spark, root, model_id), out, ck))
     return jobs.read_latest_state(spark, out)
 
 
-def stream_daily_encounter_counts(spark: SparkSession, root: str,
-                                  model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_daily_encounter_counts(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                                  run_id: str | None = None) -> DataFrame:
     """Daily encounter and high-risk counts by start date, late rows included."""
-    out, ck = _dirs(spark, "stream_daily")
+    out, ck = _dirs(spark, "stream_daily", root, run_id)
     _run(jobs.start_daily_counts(_source(spark, root, "hospital_encounters"),
                                  terms_scorer(spark, root, model_id), out, ck))
     return jobs.read_daily_counts(spark, out)
 
 
-def stream_patient_request_predictions(spark: SparkSession, root: str,
-                                       model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_patient_request_predictions(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                                       run_id: str | None = None) -> DataFrame:
     """Answer each clinician request with the prediction for the patient's
     latest encounter known at the request time."""
-    out, ck = _dirs(spark, "stream_requests")
+    out, ck = _dirs(spark, "stream_requests", root, run_id)
     scored = score(encounters(spark, root), terms_scorer(spark, root, model_id))
     _run(jobs.start_request_predictions(_source(spark, root, "patient_requests"), scored, out, ck))
     return jobs.read_request_predictions(spark, out)
 
 
-def stream_ingest_encounter_drops(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_encounter_drops(spark: SparkSession, root: str,
+                                  run_id: str | None = None) -> DataFrame:
     """Ingest landing files as they arrive into typed records."""
-    out, ck = _dirs(spark, "stream_ingest")
+    out, ck = _dirs(spark, "stream_ingest", root, run_id)
     _run(jobs.start_ingest_drops(_source(spark, root, "csv_drops", dr.DROPS_SCHEMA), out, ck))
     records, _quarantine = jobs.read_ingested(spark, out)
     return records
 
 
-def stream_upsert_scored_encounters(spark: SparkSession, root: str,
-                                    model_id: int = DEFAULT_MODEL) -> DataFrame:
+def stream_upsert_scored_encounters(spark: SparkSession, root: str, model_id: int = DEFAULT_MODEL,
+                                    run_id: str | None = None) -> DataFrame:
     """Merge landed records into the scored encounter table keyed by
     encounter, continuously."""
-    out, ck = _dirs(spark, "stream_upsert")
+    out, ck = _dirs(spark, "stream_upsert", root, run_id)
     scorer = terms_scorer(spark, root, model_id)
     base = deliveries_from_extract(encounters(spark, root), scorer)
     _run(jobs.start_upsert(_source(spark, root, "csv_drops", dr.DROPS_SCHEMA), base, scorer,

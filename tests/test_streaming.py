@@ -4,6 +4,7 @@ and restarted part-way: the final tables must equal the batch jobs'."""
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck
@@ -159,3 +160,26 @@ def test_request_stream_answers_once_across_restart(spark, small, tmp_path):
                                    scored, out, ck).awaitTermination()
     got = jobs.read_request_predictions(spark, out).toPandas()
     assert rows(got) == rows(duck(small, runs.STREAM_PATIENT_REQUEST_PREDICTIONS_SQL))
+
+
+@pytest.mark.parametrize("name,table,order", [
+    ("stream_score_encounters", "hospital_encounters", "row_id"), ("stream_cohort_kpis", "hospital_encounters", "row_id"),
+    ("stream_high_risk_alerts", "hospital_encounters", "row_id"), ("stream_latest_encounter_state", "hospital_encounters", "row_id"),
+    ("stream_daily_encounter_counts", "hospital_encounters", "row_id"), ("stream_patient_request_predictions", "patient_requests", "request_id"),
+    ("stream_ingest_encounter_drops", "csv_drops", "received_at"), ("stream_upsert_scored_encounters", "csv_drops", "received_at")])
+def test_runs_resume_by_name(spark, small, tmp_path, name, table, order):
+    """Three runs, each with one more file, end at the result of a single run
+    over all files; the files of earlier runs are not read again."""
+    folder, parts = str(tmp_path / "data"), str(tmp_path / "parts")
+    os.makedirs(folder)
+    for other in ("hospital_encounters", "patient_requests", "csv_drops", "risk_model_terms"):
+        if other != table:
+            os.symlink(os.path.join(small, f"{other}.parquet"), os.path.join(folder, f"{other}.parquet"))
+    _land(os.path.join(small, f"{table}.parquet"), parts, 3, order)
+    run = getattr(runs, name)
+    for i in range(3):
+        os.symlink(os.path.join(parts, f"part-{i:03d}.parquet"), os.path.join(folder, f"{table}{f'-{i}' if i else ''}.parquet"))
+        resumed = rows(run(spark, folder, run_id="nightly").toPandas())
+        again = rows(run(spark, folder, run_id="nightly").toPandas())
+        assert again == resumed
+    assert resumed == rows(run(spark, small).toPandas())
