@@ -75,13 +75,15 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of whole numbers or
     null; other columns are ignored.  Shorter vectors count as padded with
     zeros.  Null vectors and ids take no part, nor do vectors with the query's
-    own id.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
+    own id.  Query rows with one ``vec_id`` are one query, the greatest of their
+    vectors; repeated vectors are candidates one by one.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     fewer rows where there are fewer candidates.  Ties go to the smaller id.
 
     Blocks of queries meet shards of vectors, both of bounded size.
     """
     usable = "vec_id is not null and vector is not null"
-    queries, vectors = queries.filter(usable), vectors.filter(usable)
+    queries = queries.filter(usable).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    vectors = vectors.filter(usable)
     shards = math.ceil(vectors.count() / VECTORS_PER_SHARD) or 1
     blocks = math.ceil(queries.count() / QUERIES_PER_BLOCK) or 1
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import ordered_scan
+from riskloom.session import job_dir
 
 
 def fill_targets(sources: DataFrame, budget: Column, max_epochs: float) -> DataFrame:
@@ -48,10 +49,12 @@ def repeat_documents(docs: DataFrame, targets: DataFrame, seed: int) -> DataFram
     A source's documents are all taken as often as whole epochs fit into the
     target.  One more time are taken the first in an order seeded by ``seed``,
     up to the document at which the target is reached; it is in if at least
-    half of it fits.  The same rows and seed give the same mix.  Repeated rows
+    half of it fits; no document is taken more often than the target's epochs,
+    rounded up.  The same rows and seed give the same mix.  Repeated rows
     with one ``doc_id`` stand at one place of the order.
     """
     docs = docs.drop("source_size", "target", "repeats")
+    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "mixture")
     order = F.xxhash64(F.lit(seed), "doc_id")
     aims = targets.select("source", "source_size", "target",
                           F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
@@ -61,12 +64,16 @@ def repeat_documents(docs: DataFrame, targets: DataFrame, seed: int) -> DataFram
                            running_sums={"reached": F.col("size")})
     aim = F.col("target") - F.col("epochs") * F.col("source_size")
     last = (running.join(aims.withColumnRenamed("source", "aim_source"), F.col("source").eqNullSafe(F.col("aim_source")))
-            .filter(F.col("reached") - F.col("size") / 2 <= aim)
+            .filter((aim > 0) & (F.col("reached") - F.col("size") / 2 <= aim))
             .groupBy("source").agg(F.max("place").alias("last_place")))
     aims = (aims.join(last.withColumnRenamed("source", "last_source"),
                       F.col("source").eqNullSafe(F.col("last_source")), "left")
             .select(F.col("source").alias("_aim_source"), "source_size", "target",
                     F.col("epochs").alias("_epochs"), F.col("last_place").alias("_last_place")))
+    # Of a written table the size is known: if it is small, Spark sends it to the
+    # documents, which then stay where they are.
+    aims.write.parquet(f"{folder}/aims")
+    aims = spark.read.parquet(f"{folder}/aims")
     extra = F.when(order <= F.col("_last_place"), 1).otherwise(0)
     return (docs.join(aims, F.col("source").eqNullSafe(F.col("_aim_source")))
             .select(*docs.columns, "source_size", "target", (F.col("_epochs") + extra).cast("int").alias("repeats")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from riskloom.llm.numbering import number_within
 # How byte-level BPE vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-PIECES_SCHEMA = "doc_id long, piece int, start long, tokens binary"
+PIECES_SCHEMA = "doc_id string, piece int, start long, tokens binary"
 
 
 def byte_bpe_encoder(tokenizer_json: str):
@@ -47,28 +47,46 @@ def byte_bpe_encoder(tokenizer_json: str):
                              special_tokens=special)
 
 
+def text_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Ids of any text; the few that the fast encoder refuses, such as a million
+    blanks in a row, take the slower one of the vocabulary's own format."""
+    from tokenizers import Tokenizer
+
+    fast, plain = byte_bpe_encoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return plain.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise every whole text and cut those longer than ``capacity``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
-    text counts as empty, and every document ends with ``end_id``.  Returns one
+    ``docs`` needs ``doc_id``, a whole number or null, and ``text``; other
+    columns are ignored.  A null text counts as empty, and every document ends with ``end_id``.  Returns one
     row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's
     tokens before it) and ``tokens`` (little-endian unsigned 32-bit ids).  All
     pieces of a cut document but the first are exactly ``capacity`` long.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = byte_bpe_encoder(tokenizer_json)
+        encode = text_encoder(tokenizer_json)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((doc_id, piece, start, ids[start:end].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES_SCHEMA)
+    # As text, since pandas would turn ids beside a null into floats.
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, PIECES_SCHEMA)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def fill_sequence(left: dict[int, int], lengths: list[int], capacity: int) -> Counter:

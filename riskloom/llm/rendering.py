@@ -25,6 +25,7 @@ SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "p
           "section", "hr", "fieldset"}
 LINES = {"address", "aside", "body", "caption", "center", "dd", "details", "div", "dt", "figcaption", "footer", "form",
          "header", "html", "legend", "li", "main", "nav", "option", "summary", "tr", "tbody", "thead", "tfoot"}
+BLOCKS = SPACED | LINES
 # A start tag ends these open elements, unless one of the boundaries is nearer.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -39,10 +40,12 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
-ENDS_PARAGRAPH = SPACED | LINES - {"option", "html", "body"}
+ENDS_PARAGRAPH = BLOCKS - {"option", "html", "body"}
 SCOPES = {"table", "td", "th", "caption"}  # an end tag outside doesn't reach in
 DEEPEST = 150  # deeper elements become siblings, as in browsers
-CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+WIDEST_CELL, WIDEST_LINE = 80, 1000  # characters up to which cells are aligned
+REMOVED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -51,11 +54,14 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    removed: bool = False  # too deep in the tree to be skipped with a hidden ancestor
+    concealed: bool = False  # has no visible text of its own, but elements within may
 
     @property
     def visible(self) -> bool:
-        return not (self.tag in HIDDEN or "hidden" in self.attributes
-                    or CONCEALED.search(self.attributes.get("style") or ""))
+        return not (self.removed or self.tag in HIDDEN or "hidden" in self.attributes
+                    or self.tag == "dialog" and "open" not in self.attributes
+                    or REMOVED.search(self.attributes.get("style") or ""))
 
     def number(self, name: str, default: int, most: int = 1000) -> int:
         value = (self.attributes.get(name) or "").strip()
@@ -69,21 +75,32 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.depths: dict[str, list[int]] = {}  # of the open elements, by tag
+
+    def nearest(self, tags: set[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+    def end(self, depth: int) -> None:
+        """End the open element at ``depth`` and all within it."""
+        while len(self.open) > depth:
+            ended = self.open.pop()
+            self.depths[ended.tag].pop()
+            if len(self.open) >= DEEPEST and ended.tag in BLOCKS:
+                self.place(Element("div"))  # what follows stands on a line of its own
 
     def close_to(self, ended: set[str], boundaries: set[str]) -> None:
-        """End the nearest open element of ``ended`` and all within it."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in ended:
-                del self.open[depth:]
-                return
-            if tag in boundaries:
-                return
+        """End the nearest open element of ``ended``, unless a boundary is nearer."""
+        depth = self.nearest(ended)
+        if depth and depth >= self.nearest(boundaries):
+            self.end(depth)
 
     def end_head(self) -> None:
         """End an open head before content that can't stand in it."""
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.end(len(self.open) - 1)
+
+    def place(self, node: Element | str) -> None:
+        self.open[min(len(self.open), DEEPEST) - 1].children.append(node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -92,15 +109,19 @@ class TreeBuilder(HTMLParser):
             self.close_to(*ENDS[tag])
         elif tag in ENDS_PARAGRAPH:
             self.close_to({"p"}, SCOPES | {"li", "button"})
-        element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        element, parent = Element(tag, dict(attrs)), self.open[-1]
+        seen = VISIBILITY.search(element.attributes.get("style") or "")
+        element.concealed = seen[1].lower() != "visible" if seen else parent.concealed
+        element.removed = len(self.open) > DEEPEST and not parent.visible
+        self.place(element)
+        if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # HTML ignores the slash of its own elements
-        if tag in FOREIGN and not self.open[-1].children:
-            self.open.pop()
+        if tag in FOREIGN:
+            self.end(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self.close_to({tag}, SCOPES if tag not in SCOPES else {"table"})
@@ -108,7 +129,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
-        self.open[-1].children.append(data)
+        if not self.open[-1].concealed and (len(self.open) <= DEEPEST or self.open[-1].visible):
+            self.place(data)
 
 
 class Flow:
@@ -138,7 +160,7 @@ class Flow:
         if isinstance(node, str):
             self.inline.append(node)
         elif node.visible:
-            block = node.tag in SPACED or node.tag in LINES
+            block = node.tag in BLOCKS
             if block:
                 self.end_line(node.tag in SPACED)
             if node.tag == "br":
@@ -178,6 +200,7 @@ def list_lines(node: Element) -> list[str]:
     for child in node.children:
         content = lines_of(child.children if isinstance(child, Element) and child.tag == "li" and child.visible else [child])
         if isinstance(child, Element) and child.tag == "li" and child.visible:
+            number = child.number("value", number, 10**9)
             mark = f"{number}. " if node.tag == "ol" else "- "
             number += 1
         else:
@@ -214,7 +237,7 @@ def table_lines(node: Element) -> list[str]:
                     column += 1
                 is_cell = isinstance(cell, Element) and cell.tag in ("td", "th")
                 cells[column] = lines_of(cell.children if is_cell else [cell])
-                span, down = (max(1, cell.number("colspan", 1)), cell.number("rowspan", 1)) if is_cell else (1, 1)
+                span, down = (max(1, cell.number("colspan", 1)), cell.number("rowspan", 1, 65534)) if is_cell else (1, 1)
                 if down > 1:
                     reserved |= {c: down - 1 for c in range(column, column + span)}
                 column += span
@@ -223,13 +246,20 @@ def table_lines(node: Element) -> list[str]:
     for cells in grid:
         if isinstance(cells, dict):
             for c, content in cells.items():
-                widths[c] = max(widths.get(c, 0), *map(len, content), 0)
+                widths[c] = min(max(widths.get(c, 0), *map(len, content), 0), WIDEST_CELL)
+    aligned, end = [], 0
+    for c in sorted(widths):
+        if end > WIDEST_LINE:
+            break
+        aligned.append(c)
+        end += widths[c] + 2
     lines = []
     for cells in grid:
         if isinstance(cells, dict):
+            further = sorted(c for c in cells if c > aligned[-1])
             for i in range(max(map(len, cells.values()), default=0)):
-                lines.append("  ".join((cells[c][i] if c in cells and i < len(cells[c]) else "").ljust(widths[c])
-                                       for c in sorted(widths)).rstrip(" "))
+                parts = [(cells[c][i] if c in cells and i < len(cells[c]) else "").ljust(widths[c]) for c in aligned]
+                lines.append("  ".join(parts + [cells[c][i] for c in further if i < len(cells[c])]).rstrip(" "))
         else:
             lines += cells
     return lines
@@ -245,7 +275,11 @@ def render(html: str | None) -> str:
 
 
 def rendered_text(html: Column) -> Column:
-    """The visible text of a column of pages, laid out in lines."""
+    """The visible text of a column of pages, laid out in lines.
+
+    Null and empty pages give an empty text, broken ones all text that isn't
+    hidden.  Table cells are aligned up to 80 characters each and 1,000 a line,
+    so a long cell widens no other row; no text is cut."""
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:
         return pd.Series([render(p) for p in pages], dtype=object)

@@ -39,3 +39,10 @@ def test_few_candidates_and_odd_vectors(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 1, 7, 0), (1, 2, 6, -128)]
     assert maxscore.top_k(vectors.filter("vec_id > 99"), vectors, 5).count() == 0
     assert maxscore.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
+
+
+def test_repeated_rows(spark):
+    rows = [(1, [1, 0]), (1, [1, 0]), (2, [5, 0]), (3, [4, 0]), (3, [4, 0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = maxscore.top_k(table.filter("vec_id = 1"), table, 2)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 2, 5), (1, 2, 3, 4)]

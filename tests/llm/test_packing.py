@@ -28,6 +28,16 @@ def test_encoder_gives_the_ids_of_the_tokenizer(tokenizer):
         assert encoder.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_blanks_and_large_ids_beside_a_null(spark, tokenizer):
+    large = 2**53 + 1
+    texts = {large: " " * 1_000_000 + "a", large + 1: "\n" * 1_000_000, None: "b", 3: "x " * 1000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = defaultdict(list)
+    for r in packing.cut_documents(docs, read_tokenizer(), 1024, END).orderBy("piece").collect():
+        found[r["doc_id"]] += np.frombuffer(bytes(r["tokens"]), "<u4").tolist()
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [END] for i, t in texts.items()}
+
+
 def test_sequences_give_back_every_document(spark, tokenizer):
     rng = random.Random(3)
     texts = [None, "", *(" ".join(rng.choice(["alpha", "beta", "Ωmega", "1"]) for _ in range(rng.randrange(60))) for _ in range(80))]

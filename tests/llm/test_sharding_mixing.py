@@ -101,3 +101,10 @@ def test_mixture_of_empty_documents(spark):
     assert sorted(r["repeats"] * r["size"] for r in mixing.mix_by_rank(docs, [1], 1.5, 2, seed=1).collect()) == [0, 0]
     none = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.mix_by_rank(none, [1], 1.5, 2, seed=1).count() == 0
+
+
+def test_empty_documents_of_a_full_source(spark):
+    docs = spark.createDataFrame([(i, "a", i % 2) for i in range(40)] + [(i, "b", 50) for i in range(40, 80)], "doc_id long, source string, size long")
+    for seed in range(3):
+        mixed = mixing.mix_by_rank(docs, [3, 1], 1.5, 2, seed=seed).filter("source = 'a'").collect()
+        assert {r["repeats"] for r in mixed} == {2}
