@@ -1,14 +1,19 @@
-"""Remove passages that repeat across documents, line by line.
+"""Remove passages that repeat across documents, in content-defined chunks of lines.
 
 Texts are broken into short lines, at line feeds and after punctuation, so
-that a passage set into the middle of a paragraph has lines of its own.  From
-every line on, the fewest lines with enough words are hashed.  Equal hashes
-pair a passage with its first copy; both are then compared, extended line by
-line as far as they are the same, and all but the first copy go.
+that a passage set into the middle of a paragraph has lines of its own.  A
+rolling hash over the hashes of two lines chooses boundaries: the smallest in
+every window of lines.  Copies of a passage so share their boundaries, whatever
+stands before them.  At a boundary begins a chunk, the fewest lines with enough
+words.  Equal chunks pair a passage with its first copy; both are then compared,
+extended line by line to both sides as far as they are the same, and all but the
+first copy go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +23,10 @@ from riskloom.session import job_dir
 LINE_START = r"(?<=\s)(?=\S)(?<=[.,;:!?\n]\s{0,8})"
 
 
-def chunks_of(text: Column) -> Column:
+WINDOW = 3  # lines, of which one at least is a boundary
+
+
+def lines_of(text: Column) -> Column:
     """``text`` cut into lines; put together, they give the text."""
     return F.split(text, LINE_START)
 
@@ -33,27 +41,60 @@ def opening(min_words: int) -> str:
     return rf"\s*+(?:\S++\s*+){{{min_words}}}(?s:.*?)(?:\z|{LINE_START})"
 
 
-def openings(text: Column, min_words: int) -> Column:
-    """For each line, the fewest lines from it on with ``min_words`` words.
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
-    The last lines, with fewer words up to the end of the text, have none.
-    """
-    return F.regexp_extract_all(text, F.lit(rf"(?:\A|{LINE_START})(?=({opening(min_words)}))"), F.lit(1))
 
+def is_boundary(rolling: Column, i: Column) -> Column:
+    """Whether the hash at ``i`` is the smallest of a window of three lines."""
+    own = F.get(rolling, i)
+    left, left2, right, right2 = (F.coalesce(own <= F.get(rolling, i + n), F.lit(True)) for n in (-1, -2, 1, 2))
+    return right & (left | right2) | left & left2
+
+
+def chunks(text: Column, min_words: int) -> Column:
+    """``place`` and ``hash`` of the chunks that begin at the boundaries of a text.
+
+    A line with ``min_words`` words is a chunk of its own.  The last lines, with
+    fewer words up to the end of the text, begin none."""
+    lines = F.transform(lines_of(text), lambda line: F.struct(
+        F.xxhash64(ended(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S++")).alias("words")))
+
+    def chunk_at(lines: Column, i: Column) -> Column:
+        # Each line but the first has a word.
+        return F.aggregate(F.slice(lines, i + 1, min_words + 1), F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash")),
+                           lambda chunk, line: F.when(chunk["words"] >= min_words, chunk).otherwise(F.struct(
+                               (chunk["words"] + line["words"]).alias("words"), F.xxhash64(chunk["hash"], line["hash"]).alias("hash"))),
+                           lambda chunk: F.when(chunk["words"] >= min_words, chunk["hash"]))
+
+    def found(lines: Column) -> Column:
+        pairs = F.transform(lines, lambda line, i: F.xxhash64(line["hash"], F.get(lines, i + 1)["hash"]))
+        return bound(pairs, lambda rolling: F.transform(lines, lambda line, i: F.struct(i.alias("place"), F.when(
+            (line["words"] >= min_words) | is_boundary(rolling, i), chunk_at(lines, i)).alias("hash"))))
 
-def repeated_runs(openings: DataFrame) -> DataFrame:
-    """Runs of lines that begin like lines at an earlier place.
+    return F.filter(bound(lines, found), lambda chunk: chunk["hash"].isNotNull())
 
-    ``openings`` has ``doc_id``, ``place`` and ``hash``.  A run has ``size``
+
+def first_copies(chunks: DataFrame) -> DataFrame:
+    """The ``first`` place of every chunk that has several."""
+    at = F.struct("doc_id", "place")
+    return chunks.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")).filter("copies > 1").select("hash", "first")
+
+
+def repeated_runs(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Runs of chunks that are also at an earlier place.
+
+    ``chunks`` has ``doc_id``, ``place`` and ``hash``.  A run has ``size``
     lines from ``start`` on; the first copy begins at ``first_start`` of the
     document ``first_id``.
     """
-    at = F.struct("doc_id", "place")
-    first = openings.groupBy("hash").agg(F.count(F.lit(1)).alias("copies"), F.min(at).alias("first")).filter("copies > 1")
-    later = openings.join(first.select("hash", "first"), "hash").filter(at != F.col("first")).select(
+    later = chunks.join(firsts, "hash").filter(F.struct("doc_id", "place") != F.col("first")).select(
         "doc_id", "place", F.col("first.doc_id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
-    series = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "first_id", "shift").orderBy("place"))
-    return (later.withColumn("series", series).groupBy("doc_id", "first_id", "shift", "series")
+    along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("place")
+    opens = F.coalesce(F.col("place") - F.lag("place").over(along) > WINDOW, F.lit(True)).cast("int")
+    return (later.withColumn("opens", opens).withColumn("series", F.sum("opens").over(along))
+            .groupBy("doc_id", "first_id", "shift", "series")
             .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + 1).alias("size"))
             .select("doc_id", "start", "size", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))
 
@@ -62,22 +103,26 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame
     """``doc_id`` and the ``ranges`` of lines, from the first to the last, that
     equal their first copy.
 
-    The lines of a run are compared by SHA-256, those after it one by one.
-    Fewer than ``min_words`` words can follow: with more, the run would go on.
+    The lines of a run are compared by SHA-256, those around it one by one.  In
+    what a run and its copy share there is a boundary less than a window before
+    the run's start if any lines are, and fewer than ``min_words`` words follow
+    the next boundary: with more, the run would go on.
     """
     parts = runs.select("doc_id", "start", "size").union(runs.select("first_id", "first_start", "size")).distinct()
     wanted = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("parts"))
 
     def lines_in(pattern: str, start: Column) -> Column:
         """Number of lines that a match of ``pattern`` at line ``start`` touches."""
-        return F.size(chunks_of(F.regexp_extract(F.array_join(F.slice("lines", start + 1, min_words + 1), ""), pattern, 0)))
+        return F.size(lines_of(F.regexp_extract(F.array_join(F.slice("lines", start + 1, min_words + 1), ""), pattern, 0)))
 
     start, size = F.col("part.start"), F.col("part.size")
-    read = (texts.join(wanted, "doc_id").select("doc_id", "parts", chunks_of(F.col("text")).alias("lines"))
+    read = (texts.join(wanted, "doc_id").select("doc_id", "parts", lines_of(F.col("text")).alias("lines"))
             .select("doc_id", "lines", F.explode("parts").alias("part"))
             .select("doc_id", "part.start", "part.size",
                     F.unhex(F.sha2(ended(F.array_join(F.slice("lines", start + 1, size), "")), 256)).alias("print"),
-                    F.slice("lines", start + size + 1, lines_in(rf"\A(?:\S++\s*+){{0,{min_words - 1}}}", start + size)).alias("next"),
+                    F.slice("lines", start + size + 1, WINDOW - 1 + lines_in(
+                        rf"\A(?:\S++\s*+){{0,{min_words - 1}}}", start + size + WINDOW - 1)).alias("next"),
+                    F.reverse(F.slice("lines", F.greatest(start - WINDOW + 2, F.lit(1)), F.least(start, F.lit(WINDOW - 1)))).alias("last"),
                     lines_in(rf"\A{opening(min_words)}", start).alias("width")))
     # Both sides read the same columns, so that texts are cut once.
     pairs = (runs.alias("run")
@@ -87,9 +132,15 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame
     # Within a document, the first copy ends before the next one begins.
     apart = (F.col("run.doc_id") != F.col("run.first_id")) | (F.col("run.start") - F.col("run.first_start") >= F.col("first.width"))
     equal = (F.col("own.print") == F.col("first.print")) & (F.col("own.width") == F.col("first.width"))
-    differs = F.array_position(F.zip_with("own.next", "first.next", lambda a, b: ended(a).eqNullSafe(ended(b))), False)
-    more = F.when(differs > 0, differs - 1).otherwise(F.size("own.next"))
-    found = pairs.filter(apart & equal).select("run.doc_id", "run.start", (F.col("run.start") + F.col("run.size") - 1 + more).alias("end"))
+
+    def alike(side: str) -> Column:
+        """Number of lines on a side of the run that both have."""
+        own = F.col(f"own.{side}")
+        differs = F.array_position(F.zip_with(own, f"first.{side}", lambda a, b: ended(a).eqNullSafe(ended(b))), False)
+        return F.when(differs > 0, differs - 1).otherwise(F.size(own))
+
+    found = pairs.filter(apart & equal).select("run.doc_id", (F.col("run.start") - alike("last")).alias("start"),
+                                               (F.col("run.start") + F.col("run.size") - 1 + alike("next")).alias("end"))
     # Ranges that touch or overlap become one.
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
@@ -107,21 +158,25 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     run of whole lines with ``min_words`` words or more; its copy with the
     smallest ``doc_id`` stays.  All rows are kept, and a text may become
     empty.  Null and empty texts and rows with a null ``doc_id`` stay as they
-    are; rows with equal ``doc_id`` count as one document.
+    are; rows with equal ``doc_id`` count as one document.  A copy of at least
+    ``min_words`` words and two lines goes whole; where one of its earlier
+    copies ends and another one goes on, up to two lines may stay.
     """
     known = docs.filter("doc_id is not null")
     texts = known.select("doc_id", "text")
     spark, table = docs.sparkSession, job_dir(docs.sparkSession, "line_hashes")
-    hashes = F.transform(openings(F.col("text"), min_words), lambda lines: F.xxhash64(ended(lines)))
-    texts.select("doc_id", F.posexplode(hashes).alias("place", "hash")).write.parquet(f"{table}/openings")
-    repeated_runs(spark.read.parquet(f"{table}/openings")).write.parquet(f"{table}/runs")
+    texts.select("doc_id", F.inline(chunks(F.col("text"), min_words))).write.parquet(f"{table}/chunks")
+    found = spark.read.parquet(f"{table}/chunks")
+    # Written, so that a chunk with very many copies can be split or joined in place.
+    first_copies(found).write.parquet(f"{table}/firsts")
+    repeated_runs(found, spark.read.parquet(f"{table}/firsts")).write.parquet(f"{table}/runs")
     gone = equal_ranges(texts, spark.read.parquet(f"{table}/runs"), min_words).select(
         F.col("doc_id").alias("_gone_id"), F.col("ranges").alias("_gone"))
 
     # The same rows by the same key as above, so that texts are moved once.
     found = known.join(gone, known["doc_id"] == gone["_gone_id"], "left")
     repeats = F.col("_gone").isNotNull()
-    kept = F.filter(chunks_of(F.when(repeats, F.col("text"))),
+    kept = F.filter(lines_of(F.when(repeats, F.col("text"))),
                     lambda line, i: ~F.exists("_gone", lambda r: i.between(r["start"], r["end"])))
     cut = found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(F.col("text"))).select(
         *[F.col("_kept_text").alias("text") if c == "text" else c for c in docs.columns],

@@ -43,11 +43,11 @@ def test_later_copies_go_but_for_their_edges(cleaned):
         assert len(text) + got[i]["removed"] == len(" ".join([own[i][0], passage, own[i][1]]))
 
 
-def test_chunks_give_back_the_text(spark):
+def test_lines_give_back_the_text(spark):
     rng = random.Random(6)
     texts = ["", "\n", "a", "...,,,\n\n", prose(rng, 30_000), "no punctuation " * 5000, "é, ü. 漢字!\r\n"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert docs.filter(F.array_join(line_chunks.chunks_of(F.col("text")), "") != F.col("text")).count() == 0
+    assert docs.filter(F.array_join(line_chunks.lines_of(F.col("text")), "") != F.col("text")).count() == 0
 
 
 def test_passages_of_51_to_100_words_go_from_later_copies(spark):
@@ -97,3 +97,53 @@ def test_repeated_rows_count_as_one_document(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_chunks.remove_repeated_passages(docs, 16).count() == 0
+
+
+def covered_by_repeats(docs, lines):
+    """Places of lines in a run of so many ``lines`` that is also at an earlier place."""
+    first, covered = {}, set()
+    for d, doc in sorted(docs.items()):
+        for i in range(len(doc) - lines + 1):
+            run = tuple(doc[i:i + lines])
+            if first.setdefault(run, (d, i)) != (d, i) and not (first[run][0] == d and i - first[run][1] < lines):
+                covered.update((d, k) for k in range(i, i + lines))
+    return covered
+
+
+def test_same_repeats_as_comparing_all_lines(spark):
+    rng = random.Random(10)
+    fresh = iter(range(10**9))
+    sources = [[f"{next(fresh)} has four words," for _ in range(60)] for _ in range(12)]
+    docs = {}
+    for d in range(150):
+        doc = []
+        for _ in range(rng.randrange(1, 8)):
+            start, size = rng.randrange(55), rng.randrange(1, 16)
+            doc += rng.choice(sources)[start:start + size] if rng.random() < 0.6 else [f"{next(fresh)} is not repeated anywhere," for _ in range(size)]
+        docs[d] = [f"{line[:-1]}," for line in doc]
+    table = spark.createDataFrame([(d, " ".join(doc)) for d, doc in docs.items()], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split(", ") for r in line_chunks.remove_repeated_passages(table.repartition(5), 16).collect()}
+    gone = set()
+    for d, doc in docs.items():
+        kept = [line.strip(" ,") for line in left[d] if line.strip(" ,")]
+        at = 0
+        for i, line in enumerate(doc):  # the text that is left is the document without some lines
+            if at < len(kept) and kept[at] == line.strip(" ,"):
+                at += 1
+            else:
+                gone.add((d, i))
+        assert at == len(kept)
+    sure, possible = covered_by_repeats(docs, 7), covered_by_repeats(docs, 4)
+    assert len(sure) > 500 and gone <= possible
+    # Where one earlier copy ends and another goes on, two lines at most stay.
+    missed = sure - gone
+    assert len(missed) < 0.02 * len(sure)
+    assert all(any((d, i + n) in gone for n in (-2, -1, 1, 2)) for d, i in missed)
+
+
+def test_very_long_texts(spark):
+    rng = random.Random(11)
+    passage, own = prose(rng, 5000) + ".\n", prose(rng, 200_000) + ".\n"
+    docs = spark.createDataFrame([(1, passage), (2, own + passage + own[:2000])], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_chunks.remove_repeated_passages(docs, 16).collect()}
+    assert got[1] == passage and got[2].startswith(own) and len(got[2]) < len(own) + 500
