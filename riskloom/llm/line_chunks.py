@@ -99,9 +99,9 @@ def repeated_runs(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
             .select("doc_id", "start", "size", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))
 
 
-def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int, folder: str) -> DataFrame:
     """``doc_id`` and the ``ranges`` of lines, from the first to the last, that
-    equal their first copy.
+    equal their first copy.  The compared parts are written to ``folder``.
 
     The lines of a run are compared by SHA-256, those around it one by one.  In
     what a run and its copy share there is a boundary less than a window before
@@ -124,7 +124,9 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int) -> DataFrame
                         rf"\A(?:\S++\s*+){{0,{min_words - 1}}}", start + size + WINDOW - 1)).alias("next"),
                     F.reverse(F.slice("lines", F.greatest(start - WINDOW + 2, F.lit(1)), F.least(start, F.lit(WINDOW - 1)))).alias("last"),
                     lines_in(rf"\A{opening(min_words)}", start).alias("width")))
-    # Both sides read the same columns, so that texts are cut once.
+    # Both sides of a pair read the written parts, so that texts are cut once.
+    read.write.parquet(f"{folder}/parts")
+    read = texts.sparkSession.read.parquet(f"{folder}/parts")
     pairs = (runs.alias("run")
              .join(read.alias("own"), [F.col(f"run.{c}") == F.col(f"own.{c}") for c in ("doc_id", "start", "size")])
              .join(read.alias("first"), [F.col("run.first_id") == F.col("first.doc_id"), F.col("run.first_start") == F.col("first.start"),
@@ -170,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     # Written, so that a chunk with very many copies can be split or joined in place.
     first_copies(found).write.parquet(f"{table}/firsts")
     repeated_runs(found, spark.read.parquet(f"{table}/firsts")).write.parquet(f"{table}/runs")
-    gone = equal_ranges(texts, spark.read.parquet(f"{table}/runs"), min_words).select(
+    gone = equal_ranges(texts, spark.read.parquet(f"{table}/runs"), min_words, table).select(
         F.col("doc_id").alias("_gone_id"), F.col("ranges").alias("_gone"))
 
     # The same rows by the same key as above, so that texts are moved once.
