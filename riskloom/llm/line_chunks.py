@@ -58,22 +58,23 @@ def chunks(text: Column, min_words: int) -> Column:
 
     A line with ``min_words`` words is a chunk of its own.  The last lines, with
     fewer words up to the end of the text, begin none."""
-    lines = F.transform(lines_of(text), lambda line: F.struct(
-        F.xxhash64(ended(line)).alias("hash"), F.regexp_count(line, F.lit(r"\S++")).alias("words")))
-
-    def chunk_at(lines: Column, i: Column) -> Column:
-        # Each line but the first has a word.
-        return F.aggregate(F.slice(lines, i + 1, min_words + 1), F.struct(F.lit(0).alias("words"), F.lit(0).cast("long").alias("hash")),
-                           lambda chunk, line: F.when(chunk["words"] >= min_words, chunk).otherwise(F.struct(
-                               (chunk["words"] + line["words"]).alias("words"), F.xxhash64(chunk["hash"], line["hash"]).alias("hash"))),
-                           lambda chunk: F.when(chunk["words"] >= min_words, chunk["hash"]))
-
-    def found(lines: Column) -> Column:
-        pairs = F.transform(lines, lambda line, i: F.xxhash64(line["hash"], F.get(lines, i + 1)["hash"]))
-        return bound(pairs, lambda rolling: F.transform(lines, lambda line, i: F.struct(i.alias("place"), F.when(
-            (line["words"] >= min_words) | is_boundary(rolling, i), chunk_at(lines, i)).alias("hash"))))
-
-    return F.filter(bound(lines, found), lambda chunk: chunk["hash"].isNotNull())
+    def chunk_at(hashes: Column, words: Column, i: Column) -> Column:
+        """Hash of the fewest lines from ``i`` on with enough words; the lines are
+        counted in the thousands of the sum.  Each line but the first has a word."""
+        counted = F.aggregate(F.slice(words, i + 1, min_words + 1), F.lit(0), lambda found, n: F.when(
+            found % 1000 < min_words, found + F.least(n, F.lit(min_words)) + 1000).otherwise(found))
+        return bound(counted, lambda found: F.when(found % 1000 >= min_words, F.xxhash64(F.slice(
+            hashes, i + 1, F.floor(found / 1000).cast("int")))))
+
+    def found(hashes: Column, words: Column) -> Column:
+        pairs = F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i + 1)))
+        return bound(pairs, lambda rolling: F.transform(words, lambda n, i: F.struct(i.alias("place"), F.when(
+            (n >= min_words) | is_boundary(rolling, i), chunk_at(hashes, words, i)).alias("hash"))))
+
+    chosen = bound(lines_of(text), lambda lines: bound(
+        F.transform(lines, lambda line: F.xxhash64(ended(line))), lambda hashes: bound(
+            F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S++"))), lambda words: found(hashes, words))))
+    return F.filter(chosen, lambda chunk: chunk["hash"].isNotNull())
 
 
 def first_copies(chunks: DataFrame) -> DataFrame:
