@@ -15,7 +15,7 @@ def approx_distinct_patients(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(real_id("PATIENT"), rsd).cast("long").alias("patients"))
 
 
-def approx_top_conditions(df: DataFrame, k: int = 10, counters: int = 1000) -> DataFrame:
+def approx_top_conditions(df: DataFrame, k: int = 10, counters: int = 3000) -> DataFrame:
     """The ``k`` most frequent conditions as estimated by a frequency sketch
     of ``counters`` values, then the exact frequency and readmission rate of
     just those ``k`` (a second pass filtered by at most ``k`` values)."""
