@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from riskloom.session import job_dir
 
-# Before a word that follows punctuation or a line feed: each line has a word.
-LINE_START = r"(?<=\s)(?=\S)(?<=[.,;:!?\n]\s{0,8})"
-
-
+# Up to blanks after punctuation, or to a line feed and the blanks around it.
+# Nothing is tried twice, which keeps cutting fast on texts of any length.
+LINE = r"(?=[\s\S])[^.,;:!?\n]*+(?:[.,;:!?]++(?!\s)[^.,;:!?\n]*+)*+[.,;:!?]*+\s*+"
 WINDOW = 3  # lines, of which one at least is a boundary
 
 
 def lines_of(text: Column) -> Column:
-    """``text`` cut into lines; put together, they give the text."""
-    return F.split(text, LINE_START)
+    """``text`` cut into lines; put together, they give the text.
+
+    Each line but the first has a word."""
+    return F.regexp_extract_all(text, F.lit(LINE), 0)
 
 
 def ended(lines: Column) -> Column:
@@ -36,11 +37,6 @@ def ended(lines: Column) -> Column:
     return F.rtrim(lines, F.lit(" \t\n\v\f\r"))
 
 
-def opening(min_words: int) -> str:
-    """Pattern of the fewest lines with ``min_words`` words."""
-    return rf"\s*+(?:\S++\s*+){{{min_words}}}(?s:.*?)(?:\z|{LINE_START})"
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often it is used."""
     return F.transform(F.array(value), body)[0]
@@ -54,27 +50,35 @@ def is_boundary(rolling: Column, i: Column) -> Column:
 
 
 def chunks(text: Column, min_words: int) -> Column:
-    """``place`` and ``hash`` of the chunks that begin at the boundaries of a text.
+    """``place``, ``hash`` and ``width`` in lines of the chunks of a text.
+
+    They begin at the boundaries.  A line with ``min_words`` words is a chunk of
+    its own.  The last lines, with fewer words up to the end of the text, begin
+    none."""
+    def enough(found: Column) -> Column:
+        return found % 1000 >= min_words
+
+    def add(found: Column, n: Column) -> Column:
+        """One more line, counted in the thousands, unless there are enough words."""
+        return F.when(enough(found), found).otherwise(found + n + 1000)
 
-    A line with ``min_words`` words is a chunk of its own.  The last lines, with
-    fewer words up to the end of the text, begin none."""
     def chunk_at(hashes: Column, words: Column, i: Column) -> Column:
-        """Hash of the fewest lines from ``i`` on with enough words; the lines are
-        counted in the thousands of the sum.  Each line but the first has a word."""
-        counted = F.aggregate(F.slice(words, i + 1, min_words + 1), F.lit(0), lambda found, n: F.when(
-            found % 1000 < min_words, found + F.least(n, F.lit(min_words)) + 1000).otherwise(found))
-        return bound(counted, lambda found: F.when(found % 1000 >= min_words, F.xxhash64(F.slice(
-            hashes, i + 1, F.floor(found / 1000).cast("int")))))
+        """The fewest lines from ``i`` on with enough words: mostly four at most."""
+        few = F.aggregate(F.slice(words, i + 1, 4), F.lit(0), add)
+        counted = bound(few, lambda found: F.when(enough(found), found).otherwise(
+            F.aggregate(F.slice(words, i + 5, min_words - 3), found, add)))
+        return bound(counted, lambda found: F.when(enough(found), bound(F.floor(found / 1000).cast("int"), lambda width: F.struct(
+            i.alias("place"), F.xxhash64(F.slice(hashes, i + 1, width)).alias("hash"), width.alias("width")))))
 
     def found(hashes: Column, words: Column) -> Column:
         pairs = F.transform(hashes, lambda line, i: F.xxhash64(line, F.get(hashes, i + 1)))
-        return bound(pairs, lambda rolling: F.transform(words, lambda n, i: F.struct(i.alias("place"), F.when(
-            (n >= min_words) | is_boundary(rolling, i), chunk_at(hashes, words, i)).alias("hash"))))
+        return bound(pairs, lambda rolling: F.transform(
+            words, lambda n, i: F.when((n >= min_words) | is_boundary(rolling, i), chunk_at(hashes, words, i))))
 
-    chosen = bound(lines_of(text), lambda lines: bound(
+    return F.array_compact(bound(lines_of(text), lambda lines: bound(
         F.transform(lines, lambda line: F.xxhash64(ended(line))), lambda hashes: bound(
-            F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S++"))), lambda words: found(hashes, words))))
-    return F.filter(chosen, lambda chunk: chunk["hash"].isNotNull())
+            F.transform(lines, lambda line: F.least(F.regexp_count(line, F.lit(r"\S++")), F.lit(min_words))),
+            lambda words: found(hashes, words)))))
 
 
 def first_copies(chunks: DataFrame) -> DataFrame:
@@ -86,18 +90,19 @@ def first_copies(chunks: DataFrame) -> DataFrame:
 def repeated_runs(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
     """Runs of chunks that are also at an earlier place.
 
-    ``chunks`` has ``doc_id``, ``place`` and ``hash``.  A run has ``size``
-    lines from ``start`` on; the first copy begins at ``first_start`` of the
-    document ``first_id``.
+    ``chunks`` has ``doc_id``, ``place``, ``hash`` and ``width``.  A run has
+    ``size`` lines from ``start`` on, and its first chunk has ``width``; the first
+    copy begins at ``first_start`` of the document ``first_id``.
     """
     later = chunks.join(firsts, "hash").filter(F.struct("doc_id", "place") != F.col("first")).select(
-        "doc_id", "place", F.col("first.doc_id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
+        "doc_id", "place", "width", F.col("first.doc_id").alias("first_id"), (F.col("place") - F.col("first.place")).alias("shift"))
     along = Window.partitionBy("doc_id", "first_id", "shift").orderBy("place")
     opens = F.coalesce(F.col("place") - F.lag("place").over(along) > WINDOW, F.lit(True)).cast("int")
     return (later.withColumn("opens", opens).withColumn("series", F.sum("opens").over(along))
             .groupBy("doc_id", "first_id", "shift", "series")
-            .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + 1).alias("size"))
-            .select("doc_id", "start", "size", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))
+            .agg(F.min("place").alias("start"), (F.max("place") - F.min("place") + 1).alias("size"),
+                 F.min_by("width", "place").alias("width"))
+            .select("doc_id", "start", "size", "width", "first_id", (F.col("start") - F.col("shift")).alias("first_start")))
 
 
 def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int, folder: str) -> DataFrame:
@@ -123,8 +128,7 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int, folder: str)
                     F.unhex(F.sha2(ended(F.array_join(F.slice("lines", start + 1, size), "")), 256)).alias("print"),
                     F.slice("lines", start + size + 1, WINDOW - 1 + lines_in(
                         rf"\A(?:\S++\s*+){{0,{min_words - 1}}}", start + size + WINDOW - 1)).alias("next"),
-                    F.reverse(F.slice("lines", F.greatest(start - WINDOW + 2, F.lit(1)), F.least(start, F.lit(WINDOW - 1)))).alias("last"),
-                    lines_in(rf"\A{opening(min_words)}", start).alias("width")))
+                    F.reverse(F.slice("lines", F.greatest(start - WINDOW + 2, F.lit(1)), F.least(start, F.lit(WINDOW - 1)))).alias("last")))
     # Both sides of a pair read the written parts, so that texts are cut once.
     read.write.parquet(f"{folder}/parts")
     read = texts.sparkSession.read.parquet(f"{folder}/parts")
@@ -133,8 +137,8 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int, folder: str)
              .join(read.alias("first"), [F.col("run.first_id") == F.col("first.doc_id"), F.col("run.first_start") == F.col("first.start"),
                                          F.col("run.size") == F.col("first.size")]))
     # Within a document, the first copy ends before the next one begins.
-    apart = (F.col("run.doc_id") != F.col("run.first_id")) | (F.col("run.start") - F.col("run.first_start") >= F.col("first.width"))
-    equal = (F.col("own.print") == F.col("first.print")) & (F.col("own.width") == F.col("first.width"))
+    apart = (F.col("run.doc_id") != F.col("run.first_id")) | (F.col("run.start") - F.col("run.first_start") >= F.col("run.width"))
+    equal = F.col("own.print") == F.col("first.print")
 
     def alike(side: str) -> Column:
         """Number of lines on a side of the run that both have."""
@@ -150,7 +154,14 @@ def equal_ranges(texts: DataFrame, runs: DataFrame, min_words: int, folder: str)
     return (found.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int"))
             .withColumn("range", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges")))
+
+
+def without(lines: Column, ranges: Column) -> Column:
+    """The text of ``lines`` outside the ``ranges``, which are in order and apart."""
+    after = F.concat(F.array(F.lit(0)), F.transform(ranges, lambda r: r["end"] + 1))
+    until = F.concat(F.transform(ranges, lambda r: r["start"]), F.array(F.size(lines)))
+    return F.array_join(F.zip_with(after, until, lambda a, b: F.array_join(F.slice(lines, a + 1, F.greatest(b - a, F.lit(0))), "")), "")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "removed") -> DataFrame:
@@ -179,9 +190,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int, removed: str = "re
     # The same rows by the same key as above, so that texts are moved once.
     found = known.join(gone, known["doc_id"] == gone["_gone_id"], "left")
     repeats = F.col("_gone").isNotNull()
-    kept = F.filter(lines_of(F.when(repeats, F.col("text"))),
-                    lambda line, i: ~F.exists("_gone", lambda r: i.between(r["start"], r["end"])))
-    cut = found.withColumn("_kept_text", F.when(repeats, F.array_join(kept, "")).otherwise(F.col("text"))).select(
+    kept = bound(lines_of(F.col("text")), lambda lines: without(lines, F.col("_gone")))
+    cut = found.withColumn("_kept_text", F.when(repeats, kept).otherwise(F.col("text"))).select(
         *[F.col("_kept_text").alias("text") if c == "text" else c for c in docs.columns],
         F.when(repeats, F.length("text") - F.length("_kept_text")).otherwise(0).alias(removed))
     return cut.unionByName(docs.filter("doc_id is null").withColumn(removed, F.lit(0)))

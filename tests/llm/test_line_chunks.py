@@ -45,7 +45,7 @@ def test_later_copies_go_but_for_their_edges(cleaned):
 
 def test_lines_give_back_the_text(spark):
     rng = random.Random(6)
-    texts = ["", "\n", "a", "...,,,\n\n", prose(rng, 30_000), "no punctuation " * 5000, "é, ü. 漢字!\r\n"]
+    texts = ["", "\n", "a", "...,,,\n\n", prose(rng, 30_000), "no punctuation " * 5000, "1,2.3" * 100_000, "\n .a\n\n. b" * 50, "é, ü. 漢字!\r\n"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert docs.filter(F.array_join(line_chunks.lines_of(F.col("text")), "") != F.col("text")).count() == 0
 
