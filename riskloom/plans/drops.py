@@ -13,7 +13,8 @@ from pyspark.sql.utils import AnalysisException
 from riskloom.functions.numeric import clean_outcome, nan_to_null
 from riskloom.functions.text import real_id, strip_ws
 from riskloom.functions.timeparse import parse_start
-from riskloom.operators import cohorts
+from riskloom.operators import cohorts, sketches
+from riskloom.operators.scenarios import NUMERIC_FIELDS
 from riskloom.operators.scoring import is_high_risk, risk_label
 from riskloom.operators.upsert import (
     deliveries_from_drops, deliveries_from_extract, latest_per_encounter, publish_changes, read_published)
@@ -184,6 +185,22 @@ def risk_adjusted_readmissions_by_site(spark: SparkSession, root: str, model_id:
     return cohorts.risk_adjusted_rates(scored.join(sites, "drop_id"), "site")
 
 
+def summarise_landed_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Records, distinct patients and median measurements of every site, and of
+    all sites together, over the active files.
+
+    Each file is parsed once: sketches of it stay in the shared folder, and later
+    runs merge them with those of new files.  Unreadable files have no records."""
+    table = os.path.join(job_dir(spark, "landed_sketches", _stable_run_id(root)), "files")
+    active = dr.active_drops(read_drops(spark, root))
+    known = _read_or_none(spark, table)
+    new = active if known is None else active.join(known.select("drop_id"), "drop_id", "left_anti")
+    found = sketches.sketch_files(dr.typed_records(dr.tokenize(new)), NUMERIC_FIELDS)
+    new.select("drop_id", dr.site_of("folder").alias("site")).join(found, "drop_id", "left").write.mode("append").parquet(table)
+    current = spark.read.parquet(table).join(active.select("drop_id"), "drop_id", "left_semi")
+    return sketches.merge_sketches(current, NUMERIC_FIELDS, "site")
+
+
 def upsert_scored_encounters(spark: SparkSession, root: str,
                              model_id: int = DEFAULT_MODEL) -> DataFrame:
     """One current scored row per encounter key: the extract's rows, then

@@ -3,7 +3,9 @@ All file contents are made up for the test."""
 
 import datetime
 import os
+import random
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -75,6 +77,25 @@ def test_groups_without_a_score_keep_their_row(spark):
     assert roc_auc(table.filter("g = 'b'")).first().asDict() == {"auc": None, "positives": 0, "negatives": 0}
 
 
+def test_auc_equals_counted_pairs(spark):
+    # Made-up scores: many ties, nearly all rows of one group within a hair's breadth, and infinities.
+    rng = random.Random(8)
+    rows = [("crowded", 0.5 + rng.random() * 1e-9, rng.randrange(2)) for _ in range(5000)]
+    rows += [("tied", rng.randrange(9) / 8, int(rng.random() < 0.3)) for _ in range(3000)]
+    rows += [("tied", s, y) for s in (float("inf"), float("-inf"), None) for y in (0, 1)]
+    table = spark.createDataFrame(rows, "g string, Risk_Score double, READMISSION_30 int")
+
+    def counted(mine):
+        pos, neg = (np.array([s for _, s, y in mine if s is not None and y == k]) for k in (1, 0))
+        neg.sort()
+        wins = np.searchsorted(neg, pos, "left").sum() + np.searchsorted(neg, pos, "right").sum()
+        return wins / 2 / (len(pos) * len(neg))
+
+    got = {r["g"]: r["auc"] for r in roc_auc(table, by=["g"]).collect()}
+    assert got == {g: counted([r for r in rows if r[0] == g]) for g in ("crowded", "tied")}
+    assert roc_auc(table).first()["auc"] == counted(rows)
+
+
 def test_unreadable_export_falls_back(spark, small, tmp_path):
     broken = tmp_path / "broken.parquet"
     broken.write_bytes(b"not a parquet file, made up for the test")
