@@ -11,8 +11,10 @@ on its own, so it can be brought to any size later.
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 CHECK_BITS = np.uint64(16)
+LONG = 160  # bytes of a paragraph, from which on it is cut
+WORD = re.compile(rb"\S{1,80}+\s*+")  # very long words are cut
+OPENING = re.compile(rb"(?:\S{1,80}+\s*+){0,8}+")
+PIECE = re.compile(rb"(?:\S{1,80}+\s*+){1,8}+|\s++")
 AT_ONCE = 500  # documents whose tables are held side by side
 MOST_TURNS = 300  # of peeling; a table that takes longer counts as stuck
 
@@ -36,14 +42,31 @@ def with_check(values: np.ndarray) -> np.ndarray:
     return high << CHECK_BITS | (high * SPREAD[0] ^ high >> np.uint64(7)) * SPREAD[1] >> np.uint64(48)
 
 
+def paragraphs(text: str | None) -> Iterator[bytes]:
+    """Lines and sentences of ``text``, the long ones in pieces of eight words.
+
+    The first words of a text stand alone, so that versions of a text with a
+    single short sentence still have something in common.
+    """
+    whole = (text or "").encode().replace(b". ", b".\n").lstrip(b"\n")
+    first, _, others = whole.partition(b"\n")
+    opening = OPENING.match(first)[0]
+    yield from WORD.findall(opening)
+    for paragraph in filter(None, (first[len(opening):], *others.split(b"\n"))):
+        if len(paragraph) < LONG:
+            yield paragraph
+        else:
+            yield from PIECE.findall(paragraph)
+
+
 def paragraph_digests(text: str | None) -> np.ndarray:
-    """Distinct digests of the lines and sentences of ``text``.
+    """Distinct digests of the paragraphs of ``text``.
 
     The second, third, ... copy of a paragraph has a digest of its own.
     """
     seen: Counter = Counter()
     values = []
-    for paragraph in filter(None, (text or "").encode().replace(b". ", b".\n").split(b"\n")):
+    for paragraph in paragraphs(text):
         values.append(xxhash.xxh64_intdigest(paragraph, seen[paragraph]))
         seen[paragraph] += 1
     return np.unique(with_check(np.array(values, dtype=np.uint64)))

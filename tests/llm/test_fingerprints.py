@@ -26,6 +26,21 @@ def test_peeling_recovers_exactly_the_differing_digests():
         assert mine.sum() == len(a ^ b)
 
 
+@pytest.mark.parametrize("text", ["Four words are enough.", "no full stop " * 300, "same " * 500, "x" * 5000, "AND!! THEN!! " * 60, "漢字" * 900])
+def test_versions_of_texts_with_one_paragraph_are_alike(text):
+    edited = text[:len(text) - len(text) // 3] + ("Something else stands here now. " * 200)[:len(text) // 3]
+    prints = fingerprints.fingerprint_texts([text, edited, "Another text. It has nothing in common."])
+    near, far = fingerprints.likeness_of([prints[0]] * 2, prints[1:])
+    assert near > 0.3 and near > far
+
+
+def test_paragraphs_lose_nothing():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "bc", " ", "  ", "\n", ". ", "é" * 90, "word " * 40, " " * 200], k=rng.randrange(12)))
+        assert b"".join(fingerprints.paragraphs(text)) == text.encode().replace(b". ", b".\n").replace(b"\n", b"")
+
+
 def test_columns_over_odd_texts(spark):
     rows = [(None, ""), ("a. b.", "b. a."), ("a. a", "a"), ("x", "y"), ("a. b\nc. d", "a. b\nc. e"), ("long line. " * 40_000, "long line")]
     table = spark.createDataFrame(rows, "one string, other string").select(
