@@ -194,6 +194,11 @@ def find_identifiers(docs: DataFrame, min_support: int = 3, min_share: float = 0
     return found.join(added, "row", "left").select("doc_id", F.col("spans").alias("fixed"), spans.alias("all_spans"))
 
 
+def number_of(spans: Column, name: str) -> Column:
+    """How many spans are of the kind ``name``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(name))).cast("long")
+
+
 def written_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

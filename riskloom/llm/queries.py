@@ -101,7 +101,6 @@ def found_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal identifiers of every document: numbers of those with a fixed
     form, and the spans of all."""
     found = personal_data.find_identifiers(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("fixed", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(personal_data.KINDS)]
+    counts = [personal_data.number_of(F.col("fixed"), name).alias(f"n_{name}") for name in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.written_spans(F.col("fixed")), 256).alias("base_sha256"),
                         personal_data.written_spans(F.col("all_spans")).alias("spans"))
