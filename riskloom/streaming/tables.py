@@ -8,6 +8,8 @@ written, so a replay never sees its own earlier attempt.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,12 +19,13 @@ BATCH = "_batch"
 
 def stream_source(spark: SparkSession, folder: str, pattern: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over parquet files of ``folder`` whose names match
-    ``pattern``; new files become new micro-batches."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream over what matches ``pattern`` in ``folder``: parquet files,
+    and folders of parquet files; new files become new micro-batches."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # In braces, a plain name is a pattern too: only those may match files.
+    return reader.parquet(os.path.join(folder, f"{{{pattern}}}"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -183,3 +183,13 @@ def test_runs_resume_by_name(spark, small, tmp_path, name, table, order):
         again = rows(run(spark, folder, run_id="nightly").toPandas())
         assert again == resumed
     assert resumed == rows(run(spark, small).toPandas())
+
+
+@pytest.mark.parametrize("job", [
+    runs.stream_cohort_kpis, runs.stream_high_risk_alerts, runs.stream_upsert_scored_encounters,
+])
+def test_tables_stored_as_folders_give_the_same_rows(spark, small, tmp_path, job):
+    for name in ("hospital_encounters", "patient_requests", "csv_drops", "risk_model_terms"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = rows(job(spark, small).toPandas())
+    assert want and rows(job(spark, str(tmp_path)).toPandas()) == want
