@@ -188,6 +188,7 @@ def test_runs_resume_by_name(spark, small, tmp_path, name, table, order):
 @pytest.mark.parametrize("job", [
     runs.stream_cohort_kpis, runs.stream_high_risk_alerts, runs.stream_upsert_scored_encounters,
     runs.stream_daily_encounter_counts,
+    runs.stream_ingest_encounter_drops,
 ])
 def test_tables_stored_as_folders_give_the_same_rows(spark, small, tmp_path, job):
     for name in ("hospital_encounters", "patient_requests", "csv_drops", "risk_model_terms"):
