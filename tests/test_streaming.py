@@ -191,6 +191,7 @@ def test_runs_resume_by_name(spark, small, tmp_path, name, table, order):
     runs.stream_ingest_encounter_drops,
     runs.stream_latest_encounter_state,
     runs.stream_patient_request_predictions,
+    runs.stream_score_encounters,
 ])
 def test_tables_stored_as_folders_give_the_same_rows(spark, small, tmp_path, job):
     for name in ("hospital_encounters", "patient_requests", "csv_drops", "risk_model_terms"):
