@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators import approx
+from riskloom.operators import learning as training
 from riskloom.plans import cohorts, entry_form, evaluation, insights, learning, patients
 
 
@@ -54,3 +55,19 @@ def test_saved_model_scores_every_row(spark, medium):
     got = learning.score_with_saved_model(spark, medium)
     assert got.count() == spark.read.parquet(os.path.join(medium, "hospital_encounters.parquet")).count()
     assert got.filter("Risk_Score IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("make", [training.logistic_pipeline, training.tree_pipeline])
+def test_classifier_is_fitted_on_stored_rows_without_the_preprocessing(spark, monkeypatch, make):
+    rows = [(i, float(i % 7), f"z{i % 40}", float(i % 3 == 0)) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id long, AGE double, ZIP string, label double").repartition(40)
+    built = make(df, ["AGE", "ZIP"], max_iter=3)
+    pipeline = built[0] if isinstance(built, tuple) else built
+    kind, given = type(pipeline.getStages()[-1]), []
+    fit = kind.fit
+    monkeypatch.setattr(kind, "fit", lambda self, data, *a: given.append(data) or fit(self, data, *a))
+    model = training.fit_pipeline(pipeline, df)
+    plan = given[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan and "UDF" not in plan and not given[0].schema["features"].metadata
+    assert given[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert model.transform(df).count() == 400
