@@ -9,6 +9,7 @@ import pandas as pd
 
 from riskloom.operators import importance
 from riskloom.operators.scoring import TermsScorer
+from riskloom.plans.common import encounters, terms_scorer
 from riskloom.sources.tables import STANDARD_FEATURES, read_table
 
 
@@ -86,3 +87,10 @@ def test_permutation_keeps_each_columns_values(spark):
         moved = [(clean(n["AGE"]), n["GENDER"]) for n in part["_next"]]
         own = [(clean(a), g) for a, g in zip(part.AGE, part.GENDER)]
         assert len(part) == 200 and Counter(moved) == Counter(own)
+
+
+def test_scores_are_grouped_by_numbers(spark, small, monkeypatch):
+    grouped, roc_auc = [], importance.roc_auc
+    monkeypatch.setattr(importance, "roc_auc", lambda df, *a, by: grouped.append([df.schema[c].dataType.simpleString() for c in by]) or roc_auc(df, *a, by=by))
+    importance.permutation_importance(encounters(spark, small), terms_scorer(spark, small), ["AGE", "LOS"], repeats=2)
+    assert grouped == [["int"]]
