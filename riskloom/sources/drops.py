@@ -2,7 +2,7 @@
 parsing file contents into typed encounter records.
 
 A drop is one row (folder, file_name, received_at, content).  Files are
-the unit of parallelism: ``mapInPandas`` tokenises each file's text with
+the unit of parallelism: ``mapInArrow`` tokenises each file's text with
 Python's CSV reader (quote-aware, so quoted commas and line breaks
 survive), and everything after that -- matching header names to columns,
 nulling missing-value tokens, typing -- is built-in Spark SQL.
@@ -75,15 +75,14 @@ def choose_active(drops: DataFrame) -> DataFrame:
                      "candidates"))
 
 
-def tokenize(drops: DataFrame) -> DataFrame:
-    """One row per data record of every readable file (``record_no`` from
-    1, with the file's header), or one row with a ``reason`` for an
-    unreadable file."""
-    known = frozenset(KNOWN_COLUMNS)
+def token_reader(known: tuple[str, ...] = KNOWN_COLUMNS, most: int = 2_000):
+    """A function that turns batches of files into batches of at most ``most``
+    records, so that memory does not grow with the number of files."""
+    known = frozenset(known)
 
     # Defined here rather than at module level so that the function shipped
     # to Python workers carries its own code and needs no package import.
-    def _tokenize_file(text, known):
+    def _tokenize_file(text):
         """Header, records and the reason a file is unreadable (or None)."""
         import csv
         import io
@@ -107,34 +106,43 @@ def tokenize(drops: DataFrame) -> DataFrame:
             return header, [], "field_count_mismatch"
         return header, records, None
 
+    def rows_of(drop_id, text):
+        header, records, reason = _tokenize_file(text)
+        if reason is not None:
+            yield drop_id, None, header, None, reason
+        elif not records:
+            yield drop_id, 0, header, None, None
+        for i, record in enumerate(records, start=1):
+            yield drop_id, i, header, record, None
+
     def run(batches):
-        import pandas as pd
-        for pdf in batches:
-            out = {"drop_id": [], "record_no": [], "header": [], "fields": [], "reason": []}
-            for drop_id, text in zip(pdf["drop_id"], pdf["content"]):
-                header, records, reason = _tokenize_file(text, known)
-                if reason is not None:
-                    out["drop_id"].append(int(drop_id)); out["record_no"].append(None)
-                    out["header"].append(header); out["fields"].append(None)
-                    out["reason"].append(reason)
-                    continue
-                if not records:
-                    out["drop_id"].append(int(drop_id)); out["record_no"].append(0)
-                    out["header"].append(header); out["fields"].append(None)
-                    out["reason"].append(None)
-                for i, rec in enumerate(records, start=1):
-                    out["drop_id"].append(int(drop_id)); out["record_no"].append(i)
-                    out["header"].append(header); out["fields"].append(rec)
-                    out["reason"].append(None)
-            yield pd.DataFrame(out)
-
-    return drops.select("drop_id", "content").mapInPandas(run, _TOKENS_SCHEMA)
+        import itertools
+
+        import pyarrow as pa
+        texts = pa.list_(pa.string())
+        schema = pa.schema([("drop_id", pa.int64()), ("record_no", pa.int32()), ("header", texts), ("fields", texts), ("reason", pa.string())])
+        rows = (row for batch in batches for drop_id, text in zip(batch["drop_id"], batch["content"])
+                for row in rows_of(drop_id.as_py(), text.as_py()))
+        while part := list(itertools.islice(rows, most)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+
+    return run
+
+
+def tokenize(drops: DataFrame) -> DataFrame:
+    """One row per data record of every readable file (``record_no`` from
+    1, with the file's header), or one row with a ``reason`` for an
+    unreadable file."""
+    return drops.select("drop_id", "content").mapInArrow(token_reader(), _TOKENS_SCHEMA)
 
 
 def _field(name: str) -> "F.Column":
-    idx = F.array_position(F.col("header"), F.lit(name))
-    raw = F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int")))
-    return F.when(~raw.isin(*MISSING_TOKENS), raw)
+    """The text under a header name; null if there is none."""
+    return F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int"))
+
+
+def _present(text: str) -> "F.Column":
+    return F.when(~F.col(text).isin(*MISSING_TOKENS), F.col(text))
 
 
 def typed_records(tokens: DataFrame) -> DataFrame:
@@ -143,10 +151,12 @@ def typed_records(tokens: DataFrame) -> DataFrame:
     null, numbers that do not parse are null, integers go through double
     and are truncated.  Adds ``has_score`` / ``has_outcome`` (the file's
     header names the column)."""
-    recs = tokens.filter(F.col("reason").isNull() & (F.col("record_no") > 0))
+    # Fields are looked up in a step of their own: typing reads each several times.
+    recs = (tokens.filter(F.col("reason").isNull() & (F.col("record_no") > 0))
+            .select("drop_id", "record_no", "header", *[_field(f.name).alias(f.name) for f in RECORD_SCHEMA.fields]))
     cols = []
     for f in RECORD_SCHEMA.fields:
-        v = _field(f.name)
+        v = _present(f.name)
         if isinstance(f.dataType, T.DoubleType):
             v = parse_double(v)
         elif isinstance(f.dataType, T.IntegerType):
@@ -156,7 +166,7 @@ def typed_records(tokens: DataFrame) -> DataFrame:
         "drop_id", F.col("record_no").cast("int").alias("record_no"), *cols,
         F.array_contains("header", "Risk_Score").alias("has_score"),
         F.array_contains("header", "READMISSION_30").alias("has_outcome"),
-        _field("READMISSION_30").alias("outcome_text"))
+        _present("READMISSION_30").alias("outcome_text"))
 
 
 def file_status(tokens: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import io
 import os
 
 import pandas as pd
+import pytest
 
 from riskloom.plans import drops as jobs
 from riskloom.sources import drops as dr
@@ -175,3 +176,12 @@ def test_outcome_labels_and_landed_scores(spark, medium):
     raw = recs.toPandas().set_index(["drop_id", "record_no"])
     s2 = stored.set_index(["drop_id", "record_no"])
     assert ((s2.Risk_Score.fillna(-1) == raw.loc[s2.index, "Risk_Score"].fillna(-1))).all()
+
+
+def test_files_are_read_in_batches_of_bounded_size():
+    pa = pytest.importorskip("pyarrow")
+    content = "PATIENT,AGE\n" + "p,1\n" * 700
+    files = pa.RecordBatch.from_pydict({"drop_id": list(range(10)), "content": [content] * 9 + [""]})
+    parts = list(dr.token_reader(most=1_000)(iter([files])))
+    assert [p.num_rows for p in parts] == [1_000] * 6 + [301]
+    assert parts[-1].to_pylist()[-1] == {"drop_id": 9, "record_no": None, "header": None, "fields": None, "reason": "empty"}
