@@ -185,3 +185,9 @@ def test_files_are_read_in_batches_of_bounded_size():
     parts = list(dr.token_reader(most=1_000)(iter([files])))
     assert [p.num_rows for p in parts] == [1_000] * 6 + [301]
     assert parts[-1].to_pylist()[-1] == {"drop_id": 9, "record_no": None, "header": None, "fields": None, "reason": "empty"}
+
+
+def test_every_field_is_looked_up_once(spark):
+    records = dr.typed_records(dr.tokenize(_drops(spark, [("a", "dataset.csv", 0, "AGE\n1\n")])))
+    plan = records.select("AGE", "START", "READMISSION_30", "outcome_text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_position(") == 3
