@@ -94,3 +94,13 @@ def test_scores_are_grouped_by_numbers(spark, small, monkeypatch):
     monkeypatch.setattr(importance, "roc_auc", lambda df, *a, by: grouped.append([df.schema[c].dataType.simpleString() for c in by]) or roc_auc(df, *a, by=by))
     importance.permutation_importance(encounters(spark, small), terms_scorer(spark, small), ["AGE", "LOS"], repeats=2)
     assert grouped == [["int"]]
+
+
+def test_permuted_rows_are_shuffled_once(spark):
+    # Keys repeat and one is missing: every value still moves to exactly one row.
+    rows = [(None if i == 7 else i % 40, float(i)) for i in range(60)]
+    moved = importance._permuted(spark.createDataFrame(rows, "id long, v double"), ["v"], "id", 2, 42)
+    plan = moved._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum(" Exchange " in f" {line.strip(' :+-')}" and "Aggregate" not in below for line, below in zip(plan, plan[1:])) == 1
+    for r in range(2):
+        assert sorted(x._next.v for x in moved.filter(f"_r = {r}").collect()) == [v for _, v in rows]
