@@ -71,3 +71,10 @@ def test_classifier_is_fitted_on_stored_rows_without_the_preprocessing(spark, mo
     assert "LogicalRDD" in plan and "UDF" not in plan and not given[0].schema["features"].metadata
     assert given[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert model.transform(df).count() == 400
+
+
+def test_classifier_learns_from_every_training_row(spark):
+    rows = [(i, float(i % 7), "ab"[i % 2], i % 3 % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "row_id long, AGE double, GENDER string, READMISSION_30 int")
+    model, report, _names = training.fit_and_evaluate(table, training.logistic_pipeline, ["AGE", "GENDER"], max_rows=50)
+    assert model.stages[-1].summary.predictions.count() == report.first()["train_rows"]
