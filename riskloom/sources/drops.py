@@ -141,8 +141,16 @@ def _field(name: str) -> "F.Column":
     return F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int"))
 
 
+# Spark generates a step with a lambda as many short methods.  Without one, a
+# step over all columns is a single method, too long for the JVM to compile.
+def _named(name: str) -> "F.Column":
+    """Whether the header has this name."""
+    return F.exists("header", lambda h: h == name)
+
+
 def _present(text: str) -> "F.Column":
-    return F.when(~F.col(text).isin(*MISSING_TOKENS), F.col(text))
+    """A text, or null for a missing-value token."""
+    return F.get(F.filter(F.array(text), lambda t: ~t.isin(*MISSING_TOKENS)), F.lit(0))
 
 
 def typed_records(tokens: DataFrame) -> DataFrame:
@@ -153,19 +161,21 @@ def typed_records(tokens: DataFrame) -> DataFrame:
     header names the column)."""
     # Fields are looked up in a step of their own: typing reads each several times.
     recs = (tokens.filter(F.col("reason").isNull() & (F.col("record_no") > 0))
-            .select("drop_id", "record_no", "header", *[_field(f.name).alias(f.name) for f in RECORD_SCHEMA.fields]))
+            .select("drop_id", "record_no", _named("Risk_Score").alias("has_score"), _named("READMISSION_30").alias("has_outcome"),
+                    *[_field(f.name).alias(f.name) for f in RECORD_SCHEMA.fields]))
     cols = []
     for f in RECORD_SCHEMA.fields:
-        v = _present(f.name)
+        # Missing-value tokens do not parse as numbers either.
         if isinstance(f.dataType, T.DoubleType):
-            v = parse_double(v)
+            v = parse_double(f.name)
         elif isinstance(f.dataType, T.IntegerType):
-            v = parse_int(v)
+            v = parse_int(f.name)
+        else:
+            v = _present(f.name)
         cols.append(v.cast(f.dataType).alias(f.name))
     return recs.select(
         "drop_id", F.col("record_no").cast("int").alias("record_no"), *cols,
-        F.array_contains("header", "Risk_Score").alias("has_score"),
-        F.array_contains("header", "READMISSION_30").alias("has_outcome"),
+        "has_score", "has_outcome",
         _present("READMISSION_30").alias("outcome_text"))
 
 

@@ -5,6 +5,7 @@ import csv
 import datetime
 import io
 import os
+import re
 
 import pandas as pd
 import pytest
@@ -191,3 +192,10 @@ def test_every_field_is_looked_up_once(spark):
     records = dr.typed_records(dr.tokenize(_drops(spark, [("a", "dataset.csv", 0, "AGE\n1\n")])))
     plan = records.select("AGE", "START", "READMISSION_30", "outcome_text")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_position(") == 3
+
+
+def test_typing_runs_as_compiled_code(spark, capsys):
+    # The JVM leaves methods of more than 8,000 bytes uncompiled.
+    dr.typed_records(dr.tokenize(_drops(spark, [("a", "dataset.csv", 0, "AGE\n1\n")]))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000
