@@ -5,12 +5,14 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators.drift import input_drift
 from riskloom.operators.explanations import local_explanations
 from riskloom.operators.outcomes import returns_after_stay
 from riskloom.operators.scoring import Term, TermsScorer
 from riskloom.plans import drops, fitted, insights, quality
+from riskloom.plans.common import encounters
 from riskloom.sources.tables import STANDARD_FEATURES
 
 
@@ -99,3 +101,22 @@ def test_saved_models_tell_their_inputs(spark, small):
     got = fitted.infer_model_features(spark, small).orderBy("form", "position").toPandas()
     assert {form: list(g) for form, g in got.groupby("form")["feature"]} == {
         "whole": STANDARD_FEATURES, "separate": STANDARD_FEATURES}
+
+
+def test_worklist_scores_every_encounter_once(spark, small, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def half(_age):
+        scored.add(1)
+        return 0.5
+
+    class Counting:
+        input_columns = ["AGE"]
+
+        def transform(self, df, output="Risk_Score"):
+            return df.withColumn(output, F.udf(half, "double").asNondeterministic()("AGE"))
+
+    importances = spark.createDataFrame([("AGE", 1.0)], "Feature string, Importance double")
+    monkeypatch.setattr(fitted, "saved_tree", lambda *_: (Counting(), importances))
+    fitted.run_views_with_fitted_model(spark, small)
+    assert scored.value == encounters(spark, small).count()
