@@ -78,3 +78,16 @@ def test_classifier_learns_from_every_training_row(spark):
     table = spark.createDataFrame(rows, "row_id long, AGE double, GENDER string, READMISSION_30 int")
     model, report, _names = training.fit_and_evaluate(table, training.logistic_pipeline, ["AGE", "GENDER"], max_rows=50)
     assert model.stages[-1].summary.predictions.count() == report.first()["train_rows"]
+
+
+def test_classifier_tasks_get_even_shares_of_the_rows(spark, monkeypatch):
+    rows = [(i, float(i % 7), float(i % 3 == 0)) for i in range(4000)]
+    tasks = spark.sparkContext.defaultParallelism
+    df = spark.createDataFrame(rows, "row_id long, AGE double, label double").repartition(tasks + 2)
+    pipeline, given = training.logistic_pipeline(df, ["AGE"], max_iter=3), []
+    kind = type(pipeline.getStages()[-1])
+    fit = kind.fit
+    monkeypatch.setattr(kind, "fit", lambda self, data, *a: given.append(data) or fit(self, data, *a))
+    training.fit_pipeline(pipeline, df)
+    shares = [len(part) for part in given[0].rdd.glom().collect()]
+    assert len(shares) == tasks and sum(shares) == 4000 and max(shares) < 1.2 * min(shares)
