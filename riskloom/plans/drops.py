@@ -124,11 +124,13 @@ def resolve_metrics_source(spark: SparkSession, root: str,
     return metrics_sources(read_drops(spark, root), metrics_name)
 
 
-def metrics_sources(drops: DataFrame, metrics_name: str) -> DataFrame:
-    """The file behind the headline figures of every folder with a candidate."""
+def metrics_sources(drops: DataFrame, metrics_name: str, tokens: DataFrame | None = None) -> DataFrame:
+    """The file behind the headline figures of every folder with a candidate.
+
+    ``tokens`` are those of the files named ``metrics_name`` at least, if parsed already."""
     active = dr.choose_active(drops)
     configured = drops.filter(F.col("file_name") == metrics_name)
-    status = dr.file_status(dr.tokenize(configured)).filter("readable")
+    status = dr.file_status(dr.tokenize(configured) if tokens is None else tokens).filter("readable")
     conf = (configured.join(status, "drop_id", "left_semi")
             .groupBy("folder").agg(F.min_by(F.struct("drop_id", "file_name"), "drop_id").alias("c")))
     out = active.join(conf, "folder", "left")
@@ -235,10 +237,13 @@ def publish_landed_dashboards(spark: SparkSession, root: str, model_id: int = DE
         return spark.read.parquet(os.path.join(out, name))
 
     drops = read_drops(spark, root)
-    folders = (dr.choose_active(drops).select("folder", F.col("drop_id").alias("active_drop_id"))
-               .join(metrics_sources(drops, metrics_name).select("folder", F.col("drop_id").alias("metrics_drop_id")), "folder"))
-    shown = folders.select(F.explode(F.array("active_drop_id", "metrics_drop_id")).alias("drop_id")).distinct()
-    tokens = stored(dr.tokenize(drops.join(shown, "drop_id", "left_semi")), "parsed_files")
+    active_files = dr.choose_active(drops).select("folder", F.col("drop_id").alias("active_drop_id"))
+    # Each file is parsed once, for its records and for whether it is readable.
+    needed = active_files.select(F.col("active_drop_id").alias("drop_id")).union(
+        drops.filter(F.col("file_name") == metrics_name).select("drop_id"))
+    tokens = stored(dr.tokenize(drops.join(needed, "drop_id", "left_semi")), "parsed_files")
+    folders = active_files.join(
+        metrics_sources(drops, metrics_name, tokens).select("folder", F.col("drop_id").alias("metrics_drop_id")), "folder")
     scored = stored(scored_landed(spark, root, dr.typed_records(tokens), model_id), "scored_records")
 
     files = tokens.groupBy(F.col("drop_id").alias("active_drop_id")).agg(

@@ -54,6 +54,17 @@ def test_results_do_not_depend_on_earlier_runs(spark, small, tmp_path):
         pd.testing.assert_frame_equal(*(t.sort_values(list(t.columns[:2])).reset_index(drop=True) for t in (x, y)))
 
 
+def test_dashboards_parse_every_file_once(spark, tmp_path, monkeypatch):
+    root, parsed, tokenize = str(tmp_path), [], dr.tokenize
+    model(spark, root, 0.0)
+    # The second export of the same name is neither the active file nor behind the figures.
+    land(spark, root, [(1, "dataset.csv", ["a", "b"]), (2, "dataset.csv", ["c"]), (3, "test_dataset.csv", ["d", "e", "f"]), (4, "old.csv", ["g"])])
+    monkeypatch.setattr(dr, "tokenize", lambda files: parsed.extend(r["drop_id"] for r in files.collect()) or tokenize(files))
+    row = jobs.publish_landed_dashboards(spark, root).first()
+    assert sorted(parsed) == [1, 2, 3]
+    assert (row.active_drop_id, row.metrics_drop_id, row.encounters, row.worklist_encounters, row.patients) == (3, 1, 2, 3, 1)
+
+
 def test_a_long_field_does_not_make_a_file_unreadable(spark):
     content = f'{HEADER},DESCRIPTION\np,e,50,2,1,"{"x" * 200_000}"'
     drops = spark.createDataFrame([(1, "f", "dataset.csv", datetime.datetime(2024, 1, 1), content)], dr.DROPS_SCHEMA)
