@@ -3,6 +3,8 @@ report's exclusion and ranking rules."""
 
 import hashlib
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -75,7 +77,6 @@ def test_report_excludes_location_and_keeps_null_names(spark):
 
 
 def test_permutation_keeps_each_columns_values(spark):
-    from collections import Counter
     from pyspark.sql import functions as F
     # Made-up rows with repeated values and nulls.
     rows = [(i, float(i % 7) if i % 5 else None, "abc"[i % 3]) for i in range(200)]
@@ -104,3 +105,20 @@ def test_permuted_rows_are_shuffled_once(spark):
     assert sum(" Exchange " in f" {line.strip(' :+-')}" and "Aggregate" not in below for line, below in zip(plan, plan[1:])) == 1
     for r in range(2):
         assert sorted(x._next.v for x in moved.filter(f"_r = {r}").collect()) == [v for _, v in rows]
+
+
+def test_permuted_rows_move_without_hashes_or_copies(spark, capsys):
+    # Made-up rows: keys repeat or are missing, and some rows have no value at all.
+    rows = [(None if i % 9 == 4 else i // 2, None if i % 5 < 2 else float(i % 11), None if i % 5 < 2 else "abc"[i % 3]) for i in range(90)]
+    moved = importance._permuted(spark.createDataFrame(rows, "id long, v double, t string"), ["v", "t"], "id", 2, 42)
+    moved.explain("formatted")
+    shuffled = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert ["id", "v", "t", "_r"] in [re.sub(r"#\d+L?", "", names).split(", ") for names in shuffled]
+
+    def place(r, row):
+        key = "" if row[0] is None else hashlib.md5(f"42:{r}:{row[0]}".encode()).hexdigest()
+        return key, row[1] is not None, row[1] or 0.0, row[2] or ""
+    for r in range(2):
+        order = sorted(rows, key=lambda row: place(r, row))
+        want = Counter((row, after[1:]) for row, after in zip(order, order[1:] + order[:1]))
+        assert Counter(((x.id, x.v, x.t), tuple(x._next)) for x in moved.filter(f"_r = {r}").collect()) == want
