input_drift_report: count the values of both tables once

Symptom: input_drift_report read 3,120,862 rows for 1,057,888 encounters and landed records, and ran the same grouping of their values three times.
Evidence: The counts per value are read for the missing shares, for the order of numbers and for the shares of texts. Each of these had its own scan of both tables and its own shuffle (65, 54 and 6 MB written).
Fix: The counts are checkpointed to the shared folder, and all three read them from there.
Effect: at 1 GB of input CPU 872 -> 598 s, shuffle 1.37 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.22 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3205 -> 1829 s, shuffle 7.45 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 13.26 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 853 -> 696 s, shuffle 1.38 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.22 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.numeric import nan_to_null
 from riskloom.operators.ordered import ordered_scan
+from riskloom.session import shared_dir
 
 
 def input_drift(one: DataFrame, other: DataFrame, features: list[str]) -> DataFrame:
@@ -20,14 +21,16 @@ def input_drift(one: DataFrame, other: DataFrame, features: list[str]) -> DataFr
     null if a table has no value.
 
     Values are counted per distinct value before they are moved, so a frequent
-    one costs a row per task."""
+    one costs a row per task.  The counts are checkpointed to the shared folder,
+    as shares, numbers and texts each read them: the tables are read once."""
+    shared_dir(one.sparkSession)  # checkpoints need the shared folder configured
     numeric = {f.name for f in one.schema.fields if isinstance(f.dataType, T.NumericType)}
     items = F.array(*[F.struct(
         F.lit(f).alias("feature"), (nan_to_null(f) if f in numeric else F.lit(None).cast("double")).alias("number"),
         (F.lit(None) if f in numeric else F.col(f)).cast("string").alias("text")) for f in features])
     values = (one.select(F.inline(items)).withColumn("first", F.lit(True))
               .unionByName(other.select(F.inline(items)).withColumn("first", F.lit(False))))
-    counts = values.groupBy("feature", "number", "text").agg(F.count_if("first").alias("a"), F.count_if(~F.col("first")).alias("b"))
+    counts = values.groupBy("feature", "number", "text").agg(F.count_if("first").alias("a"), F.count_if(~F.col("first")).alias("b")).checkpoint()
     present = F.col("number").isNotNull() | F.col("text").isNotNull()
     totals = counts.groupBy("feature").agg(
         F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"), F.coalesce(F.sum(F.when(present, F.col("a"))), F.lit(0)).alias("in_a"),

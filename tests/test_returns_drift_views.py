@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import drift
 from riskloom.operators.drift import input_drift
 from riskloom.operators.explanations import local_explanations
+from riskloom.operators.ordered import ordered_scan
 from riskloom.operators.outcomes import returns_after_stay
 from riskloom.operators.scoring import Term, TermsScorer
 from riskloom.plans import drops, fitted, insights, quality
@@ -36,6 +38,28 @@ def test_drift_between_tables(spark):
     assert none == {"n": (0.25, None, None), "t": (0.25, None, None)}
 
 
+def test_drift_reads_each_table_once(spark, small, monkeypatch, capsys):
+    extract, ordered = encounters(spark, small), []
+    monkeypatch.setattr(drift, "ordered_scan", lambda df, *a, **k: ordered.append(df) or ordered_scan(df, *a, **k))
+    found = input_drift(extract, extract.filter("AGE > 50"), ["AGE", "LOS", "CITY"])
+    for later in [found, *ordered]:
+        later.explain()
+        assert "FileScan" not in capsys.readouterr().out
+    assert len(ordered) == 1 and found.count() == 3
+
+
+def test_drift_counts_odd_values(spark):
+    # Made-up values: repeated rows, NaN, both zeros, blank texts, and columns without any value.
+    nan, schema = float("nan"), "n double, t string, m double, u string"
+    one = spark.createDataFrame([(nan, "", None, None), (0.0, " ", nan, None), (0.0, " ", None, None), (None, None, None, None)], schema)
+    other = spark.createDataFrame([(-0.0, " ", 1.0, "x"), (5.0, "A", None, "x")], schema)
+    got = {r.feature: tuple(r)[1:] for r in input_drift(one, other, ["n", "t", "m", "u"]).collect()}
+    assert got["n"] == pytest.approx((0.5, 0.0, 0.5)) and got["t"] == pytest.approx((0.25, 0.0, 0.5))
+    assert got["m"] == (1.0, 0.5, None) and got["u"] == (1.0, 0.0, None)
+    empty = {tuple(r)[1:] for r in input_drift(one.limit(0), other.limit(0), ["n", "t"]).collect()}
+    assert empty == {(None, None, None)}
+
+
 def test_drift_report_matches_plain_python(spark, medium):
     extract = pd.read_parquet(os.path.join(medium, "hospital_encounters.parquet"))
     landed = drops.ingest_encounter_drops(spark, medium).toPandas()
