@@ -67,11 +67,14 @@ def _typed(raw: DataFrame, field: T.StructField) -> Column:
     """A column of ``raw`` as the declared type; null where the files lack it."""
     if field.name not in raw.columns:
         return F.lit(None).cast(field.dataType).alias(field.name)
-    value = F.when(~F.col(field.name).isin(*MISSING_TOKENS), F.col(field.name))
+    # Missing-value tokens do not parse as numbers either.  Looking for them in every
+    # column would also make the generated method too long for the JVM to compile.
     if isinstance(field.dataType, T.DoubleType):
-        value = parse_double(value)
+        value = parse_double(field.name)
     elif isinstance(field.dataType, T.IntegerType):
-        value = parse_int(value)
+        value = parse_int(field.name)
+    else:
+        value = F.when(~F.col(field.name).isin(*MISSING_TOKENS), F.col(field.name))
     return value.cast(field.dataType).alias(field.name)
 
 
